@@ -234,3 +234,17 @@ SELECT coalesce(b.id, t.id) AS id,
        ELSE 'unchanged' END AS change_type
 FROM t FULL OUTER JOIN b ON t.id = b.id
 """
+
+
+# Daily runs of the history replay, each at midnight.
+REPLAY_FIRST = D(2025, 1, 2)
+REPLAY_LAST = D(2025, 7, 1)
+
+
+def scd2_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer history left by daily hybrid type-2 runs over the feed."""
+    from .history import daily_runs, replay_history
+    out = replay_history(read_feed(spark, data_dir), CUSTOMER_SCD2,
+                         daily_runs(REPLAY_FIRST, REPLAY_LAST), W0)
+    return out.select("id", "custgroup", "creditlimit", "email", "validfromdate", "validtodate",
+                      "validflag", "etllastmodifiedtimestamp")
