@@ -81,11 +81,11 @@ def text_label(c: Column) -> Column:
 
 def whole_minutes_between(start: Column, end: Column) -> Column:
     """Whole minutes from ``start`` to ``end``, truncated."""
-    return F.timestampdiff("MINUTE", start, end)
+    return F.timestamp_diff("MINUTE", start, end)
 
 
 def whole_seconds_between(start: Column, end: Column) -> Column:
-    return F.timestampdiff("SECOND", start, end)
+    return F.timestamp_diff("SECOND", start, end)
 
 
 def label_of(run_ts: dt.datetime) -> str:
