@@ -248,3 +248,17 @@ def scd2_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
                          daily_runs(REPLAY_FIRST, REPLAY_LAST), W0)
     return out.select("id", "custgroup", "creditlimit", "email", "validfromdate", "validtodate",
                       "validflag", "etllastmodifiedtimestamp")
+
+
+def landing_load(spark: SparkSession, landing_root: str, name: str = "landing_load"):
+    """The type-1 two-run load over a landing folder of snapshot files.
+
+    All files are read together; snapshots written with fewer columns are
+    widened by Parquet schema merging, and the landing time (a partition
+    column of the folder) is brought back to ``timestamp_ntz``.
+    """
+    from ..sources.lake import scan_landing
+    feed = scan_landing(spark, landing_root, merge_schema=True)
+    feed = feed.withColumn("landed_at", F.col("landed_at").cast("timestamp_ntz"))
+    runs, _ = two_runs(spark, feed, CUSTOMER_SCD1, "merge", name)
+    return runs[-1].table

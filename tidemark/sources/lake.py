@@ -44,13 +44,17 @@ def landing_folder(database: str, schema: str | None, table: str) -> str:
 
 
 def scan_landing(spark: SparkSession, root: str, schema=None,
-                 merge_schema: bool = True) -> DataFrame:
+                 merge_schema: bool = True, recursive: bool = False) -> DataFrame:
     """Every file landed under ``root`` as one table.
 
     Batches written with fewer columns are widened with NULLs: a declared
     schema fills them directly, otherwise Parquet schema merging does.
+    ``key=value`` folders become partition columns unless ``recursive`` asks
+    for a plain recursive listing of arbitrarily nested folders.
     """
-    reader = spark.read.option("recursiveFileLookup", "true")
+    reader = spark.read
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if schema is not None:
         reader = reader.schema(schema)
     else:
