@@ -8,6 +8,7 @@ a failed log row and re-raises.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +33,14 @@ class ControlStore:
         return f"{self.root}/{name}"
 
     def _append(self, name: str, schema: str, rows: list[tuple]) -> None:
-        self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(
-            self._path(name))
+        # Each append is its own folder, so concurrent tasks never share a
+        # writer's temporary folder.
+        self.spark.createDataFrame(rows, schema).coalesce(1).write.parquet(
+            f"{self._path(name)}/{uuid.uuid4().hex}")
 
     def _read(self, name: str, schema: str) -> DataFrame:
         try:
-            return self.spark.read.schema(schema).parquet(self._path(name))
+            return self.spark.read.schema(schema).parquet(f"{self._path(name)}/*")
         except Exception:
             return self.spark.createDataFrame([], schema)
 
@@ -64,8 +67,8 @@ class ControlStore:
 
     def write_census(self, census: DataFrame, run_ts: dt.datetime) -> None:
         census.select("table_name", "changed_rows").withColumn(
-            "run_time", F.lit(run_ts).cast("timestamp_ntz")).write.mode("append").parquet(
-            self._path("census"))
+            "run_time", F.lit(run_ts).cast("timestamp_ntz")).write.parquet(
+            f"{self._path('census')}/{uuid.uuid4().hex}")
 
     def census(self) -> DataFrame:
         return self._read("census", CENSUS)

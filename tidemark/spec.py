@@ -138,4 +138,6 @@ class LoadSpec:
             is_incremental=task.get("is_incremental", 1) == 1,
             is_merge=task.get("is_merge", 1) == 1,
             task_id=task.get("task_id"),
+            extra={"incremental_dtype": lake_type_name(task.get("incremental_column_dtype"))
+                   or "timestamp_ntz"},
         )
