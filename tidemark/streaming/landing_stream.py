@@ -122,7 +122,7 @@ def stream_sync(spark: SparkSession, landing_root: str, schema: str, columns: li
                 table: str = "serving") -> BatchVersions:
     """Apply each micro-batch of landed changes as one serving CDC sync."""
     versions = BatchVersions(spark, table_root)
-    empty_schema = spark.read.schema(schema).parquet(landing_root).select(*columns).schema
+    empty_schema = spark.createDataFrame([], schema).select(*columns).schema
 
     def step(batch: DataFrame, batch_id: int) -> None:
         prev_path, wm, _ = versions.latest_before(batch_id)
