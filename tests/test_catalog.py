@@ -17,6 +17,8 @@ CASES = [
     (K.freshness_audit, K.FRESHNESS_SQL),
     (K.null_violations, K.NULL_VIOLATIONS_SQL),
     (K.serving_schema_create, K.SERVING_SCHEMA_SQL),
+    (K.dispatch_order, K.DISPATCH_ORDER_SQL),
+    (K.last_run_by_status, K.LAST_RUN_BY_STATUS_SQL),
 ]
 
 

@@ -548,3 +548,63 @@ UNION ALL
 SELECT n.table_name, x.column_name, x.sql_type, false
 FROM names n JOIN hist h USING (task_id) CROSS JOIN tech x WHERE NOT x.needs_hist OR h.h
 """
+
+
+def dispatch_order(spark: SparkSession, data_dir: str, since: dt.datetime = CENSUS_SINCE
+                   ) -> DataFrame:
+    """The tasks that must run now, numbered in dispatch order.
+
+    One row per task with its reasons (sorted, comma-separated) and its source
+    table's changed rows; tasks with the most changed rows go first, ties by
+    task id.  The list has one row per task, so numbering it in one window is
+    cheap whatever the size of the tables.
+    """
+    reasons = stale_tables(spark, data_dir, since).groupBy("task_id").agg(
+        F.concat_ws(",", F.array_sort(F.collect_set("reason"))).alias("reasons"))
+    objects = F.broadcast(_objects(spark, data_dir).select(
+        F.col("object_id").alias("sourceobjectid"), F.lower("object_name").alias("table_name")))
+    tasks = _tasks(spark, data_dir).select("task_id", "sourceobjectid").join(objects,
+                                                                           "sourceobjectid")
+    counts = census(spark, data_dir, since)
+    j = reasons.join(F.broadcast(tasks), "task_id").join(F.broadcast(counts), "table_name", "left")
+    from pyspark.sql import Window
+    order = Window.orderBy(F.col("changed_rows").desc_nulls_last(), F.col("task_id"))
+    return j.select("task_id", "table_name", "reasons",
+                    F.coalesce("changed_rows", F.lit(0)).cast("bigint").alias("changed_rows"),
+                    F.row_number().over(order).alias("dispatch_order"))
+
+
+STATUS_SUCCESS = ("success", "1")
+STATUS_FAILED = ("failed", "0")
+
+
+def last_run_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job, the latest start of a successful and of a failed run (a pivot)."""
+    log = read_source(spark, data_dir, "run_log")
+    jobs = F.broadcast(_tasks(spark, data_dir).select("task_id", "job_id"))
+    s = F.lower(F.trim("status"))
+    named = log.join(jobs, "task_id").select(
+        "job_id", F.when(s.isin(*STATUS_SUCCESS), "last_success")
+        .when(s.isin(*STATUS_FAILED), "last_failure").alias("name"), "starttime")
+    return (named.groupBy("job_id").pivot("name", ["last_success", "last_failure"])
+            .agg(F.max("starttime")))
+
+
+DISPATCH_ORDER_SQL = f"""
+WITH s AS ({STALE_TABLES_SQL}),
+r AS (SELECT task_id, string_agg(reason, ',' ORDER BY reason) AS reasons
+      FROM (SELECT DISTINCT task_id, reason FROM s) GROUP BY task_id),
+c AS ({CENSUS_SQL}),
+t AS (SELECT t.task_id, lower(o.object_name) AS table_name FROM load_tasks t
+      JOIN data_objects o ON o.object_id = t.sourceobjectid)
+SELECT r.task_id, t.table_name, r.reasons, coalesce(c.changed_rows, 0) AS changed_rows,
+       row_number() OVER (ORDER BY c.changed_rows DESC NULLS LAST, r.task_id) AS dispatch_order
+FROM r JOIN t USING (task_id) LEFT JOIN c USING (table_name)
+"""
+
+LAST_RUN_BY_STATUS_SQL = """
+SELECT t.job_id,
+       max(l.starttime) FILTER (WHERE lower(trim(l.status)) IN ('success', '1')) AS last_success,
+       max(l.starttime) FILTER (WHERE lower(trim(l.status)) IN ('failed', '0')) AS last_failure
+FROM run_log l JOIN load_tasks t ON t.task_id = l.task_id GROUP BY t.job_id
+"""
