@@ -46,14 +46,12 @@ def replay_history(feed: DataFrame, spec: LoadSpec, runs: list[dt.datetime],
     inc, keys = spec.incremental_column, spec.keys
     runs = sorted(runs)
     run_table = spark.createDataFrame([(r,) for r in runs], "run_ts timestamp_ntz")
-    # Each row is first seen by the earliest run at or after its landing time.
+    # Each row is first seen by the earliest run at or after its landing time:
+    # a lookup in the sorted run times (one per run, a bounded literal array).
     w_next = Window.orderBy("run_ts")
-    bounds = run_table.withColumn("prev_ts", F.lag("run_ts").over(w_next))
-    rows = feed.join(
-        F.broadcast(bounds),
-        (F.col(landed_col) <= F.col("run_ts"))
-        & (F.col("prev_ts").isNull() | (F.col(landed_col) > F.col("prev_ts"))),
-    )
+    run_times = F.array(*[ts_lit(r) for r in runs])
+    first_run = F.array_min(F.filter(run_times, lambda r: r >= F.col(landed_col)))
+    rows = feed.withColumn("run_ts", first_run).where(F.col("run_ts").isNotNull())
     # Watermark before each run: running maximum of change times landed so far.
     per_run = rows.groupBy("run_ts").agg(F.max(inc).alias("run_high"))
     marks = (run_table.join(per_run, "run_ts", "left")
