@@ -80,3 +80,29 @@ def test_history_replay_laws(spark, sf01):
     gaps = df.withColumn("nxt", F.lead("validfromdate").over(w)).where(
         "nxt is not null and validtodate != nxt - interval 1 second")
     assert gaps.count() == 0
+
+
+def test_broadcast_and_shuffle_merges_agree(spark, sf001):
+    feed = C.read_feed(spark, sf001)
+    runs = daily_runs(D(2025, 1, 2), D(2025, 7, 1), dt.timedelta(days=30))
+    results = []
+    for limit in (0, 10**9):
+        root = work_dir(spark, f"merge-path-{limit}")
+        target, wm = None, C.W0
+        for r in runs:
+            run = run_load(spark, C.landed_by(feed, r), C.CUSTOMER_SCD2, r, state_path(root, r),
+                           target=target, watermark=wm, order_extra=C.ORDER_EXTRA,
+                           broadcast_rows=limit)
+            target, wm = run.table, run.watermark
+        results.append(rows_of(map(tuple, target.collect())))
+    assert results[0] == results[1]
+
+
+def test_small_batch_merge_does_not_shuffle_target(spark, sf001):
+    from tidemark.operators.merge import scd1_merge
+    feed = C.read_feed(spark, sf001)
+    target = C.curated_scd1_load(spark, sf001)
+    batch = C.current_state(feed).select(*C.CUSTOMER_SCD1.names).limit(5)
+    plan = scd1_merge(target, batch, C.CUSTOMER_SCD1, D(2025, 8, 1), small_batch=True)
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in text and "BroadcastHashJoin" in text
