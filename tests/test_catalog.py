@@ -19,6 +19,7 @@ CASES = [
     (K.serving_schema_create, K.SERVING_SCHEMA_SQL),
     (K.dispatch_order, K.DISPATCH_ORDER_SQL),
     (K.last_run_by_status, K.LAST_RUN_BY_STATUS_SQL),
+    (K.validate_load_specs, K.VALIDATE_LOAD_SPECS_SQL),
 ]
 
 
@@ -44,3 +45,14 @@ def test_lookback_override(spark, sf01):
     assert got[1] == t
     base = {r.job_id: r.lookback_from for r in K.lookback_bounds(spark, sf01).collect()}
     assert got[2] == base[2]
+
+
+def test_create_serving_tables(spark, sf01, scratch):
+    objs = K.create_serving_tables(spark, sf01, scratch)
+    import os
+    assert os.path.isdir(os.path.join(scratch, "dbo.vendtrans"))
+    assert os.path.isdir(os.path.join(scratch, "dbo.stg_vendtrans"))
+    made = {r.object_id: r.iscreated for r in objs.collect()}
+    assert made[106] == 1 and made[110] == 1
+    cols = spark.read.parquet(os.path.join(scratch, "dbo.vendtrans")).columns
+    assert "dwh_id" in cols and "recid" in cols and "validflag" not in cols

@@ -7,6 +7,9 @@ from .oracle import assert_same, duck
 CASES = [
     (C.curated_scd1_load, C.CUSTOMER_TYPE1_AFTER_TWO_RUNS_SQL,
      C.CURATED_COLUMNS + ["etllastmodifiedtimestamp"]),
+    (C.curated_scd2_load, C.CUSTOMER_HISTORY_AFTER_TWO_RUNS_SQL,
+     C.CURATED_COLUMNS + ["etllastmodifiedtimestamp", "validfromdate", "validtodate",
+                          "validflag"]),
     (C.curated_append_load, C.CUSTOMER_APPEND_LOG_SQL,
      C.CUSTOMER_APPEND.names + ["etllastmodifiedtimestamp"]),
     (C.curated_full_refresh, C.CUSTOMER_FULL_RELOAD_SQL, None),

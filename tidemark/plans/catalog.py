@@ -393,9 +393,12 @@ def serving_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serving_schema_create(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Definitions of the serving and staging tables to create."""
-    return serving_definitions(spark, data_dir).select("table_name", "column_name", "sql_type",
+    """Definitions of the serving and staging tables to create; the tables are
+    created (empty) and their objects marked created."""
+    defs = serving_definitions(spark, data_dir).select("table_name", "column_name", "sql_type",
                                                        "not_null")
+    create_serving_tables(spark, data_dir, work_dir(spark, "serving-tables"))
+    return defs
 
 
 # Reference SQL (DuckDB) for the jobs above, used as test oracles.
@@ -608,3 +611,72 @@ SELECT t.job_id,
        max(l.starttime) FILTER (WHERE lower(trim(l.status)) IN ('failed', '0')) AS last_failure
 FROM run_log l JOIN load_tasks t ON t.task_id = l.task_id GROUP BY t.job_id
 """
+
+
+VALIDATE_LOAD_SPECS_SQL = """
+WITH t AS (SELECT * FROM load_tasks WHERE isactive = 1),
+m AS (SELECT * FROM column_mappings WHERE isactive = 1),
+p AS (SELECT t.task_id,
+        (SELECT count(*) FROM m WHERE m.task_id = t.task_id) AS n_maps,
+        (SELECT count(*) FROM m WHERE m.task_id = t.task_id AND m.is_primary = 1) AS n_keys,
+        (SELECT count(*) FROM m WHERE m.task_id = t.task_id AND m.is_scd2 = 1) AS n_scd2,
+        (SELECT count(*) - count(DISTINCT lower(trim(target_column_name))) FROM m
+          WHERE m.task_id = t.task_id) AS dups,
+        (SELECT count(*) FROM m WHERE m.task_id = t.task_id
+          AND lower(trim(m.source_column_name)) = lower(trim(t.partition_orderby_column))) AS order_hits,
+        t.is_merge, t.is_incremental, trim(t.incremental_operator) AS op,
+        trim(t.incremental_value) AS v, lower(trim(t.incremental_column_dtype)) AS dt,
+        t.partition_orderby_column AS ord
+      FROM t)
+SELECT task_id, 'no_mapping' AS problem FROM p WHERE n_maps = 0
+UNION ALL SELECT task_id, 'no_key' FROM p WHERE is_merge = 1 AND n_keys = 0
+UNION ALL SELECT task_id, 'append_with_scd2' FROM p WHERE is_merge = 0 AND n_scd2 > 0
+UNION ALL SELECT task_id, 'bad_operator' FROM p
+  WHERE is_incremental = 1 AND (op IS NULL OR op NOT IN ('=', '<>', '<', '<=', '>', '>='))
+UNION ALL SELECT task_id, 'bad_watermark' FROM p
+  WHERE is_incremental = 1 AND NOT coalesce(CASE
+    WHEN dt IN ('datetime2', 'datetime', 'timestamp', 'date')
+      THEN coalesce(try_strptime(v, '%Y-%m-%d %H:%M:%S'), try_strptime(v, '%Y-%m-%d')) IS NOT NULL
+    WHEN dt IN ('int', 'bigint', 'bit') THEN try_cast(v AS BIGINT) IS NOT NULL
+    WHEN dt IN ('real', 'float') THEN try_cast(v AS DOUBLE) IS NOT NULL
+    WHEN dt IN ('decimal', 'numeric') OR dt LIKE 'decimal%' THEN try_cast(v AS DECIMAL(38,6)) IS NOT NULL
+    WHEN regexp_matches(dt, '^(nvarchar|varchar|uniqueidentifier)') THEN true
+    ELSE false END, false)
+UNION ALL SELECT task_id, 'order_not_mapped' FROM p WHERE ord IS NOT NULL AND order_hits = 0
+UNION ALL SELECT task_id, 'duplicate_target' FROM p WHERE dups > 0
+"""
+
+
+def create_serving_tables(spark: SparkSession, data_dir: str, serving_root: str) -> DataFrame:
+    """Create every serving table and staging twin not yet created, then mark
+    their objects created.
+
+    Tables are empty Parquet tables with the definitions' columns, under
+    ``serving_root``; an existing folder is left as it is.  The updated object
+    list is written to ``serving_root/_objects`` and returned.
+    """
+    import os
+    defs = serving_definitions(spark, data_dir).collect()
+    spark_types = {"INT": "int", "BIGINT": "bigint", "TINYINT": "tinyint", "FLOAT": "float",
+                   "VARCHAR(MAX)": "string", "DATETIME2": "timestamp_ntz", "DATE": "date"}
+    tables: dict[str, list] = {}
+    for r in defs:
+        tables.setdefault(r["table_name"], []).append(r)
+    for name, cols in sorted(tables.items()):
+        ddl = ", ".join(f"`{c['column_name']}` {spark_types.get(c['sql_type'].upper(), c['sql_type'])}"
+                        for c in cols)
+        path = f"{serving_root.rstrip('/')}/{name}"
+        if "://" in path or not os.path.exists(path):
+            spark.createDataFrame([], ddl).write.mode("ignore").parquet(path)
+    created = {r["task_id"] for r in defs}
+    tasks = _tasks(spark, data_dir).where(F.col("task_id").isin(sorted(created))).select(
+        F.col("targetobjectid").alias("object_id")).distinct().withColumn("__made", F.lit(True))
+    objects = _objects(spark, data_dir).join(F.broadcast(tasks), "object_id", "left")
+    objects = objects.withColumn("iscreated", F.when(F.col("__made"), F.lit(1).cast("tinyint"))
+                                 .otherwise(F.col("iscreated"))).drop("__made")
+    return write_objects(objects, f"{serving_root.rstrip('/')}/_objects")
+
+
+def write_objects(objects: DataFrame, path: str) -> DataFrame:
+    objects.write.mode("overwrite").parquet(path)
+    return objects.sparkSession.read.parquet(path)

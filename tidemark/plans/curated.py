@@ -262,3 +262,31 @@ def landing_load(spark: SparkSession, landing_root: str, name: str = "landing_lo
     feed = feed.withColumn("landed_at", F.col("landed_at").cast("timestamp_ntz"))
     runs, _ = two_runs(spark, feed, CUSTOMER_SCD1, "merge", name)
     return runs[-1].table
+
+_DIFF2 = " OR ".join(f"t.{c} IS DISTINCT FROM b.{c}" for c in CUSTOMER_SCD2.scd2)
+_DIFF1H = " OR ".join(f"t.{c} IS DISTINCT FROM b.{c}" for c in CUSTOMER_SCD2.scd1)
+
+CUSTOMER_HISTORY_AFTER_TWO_RUNS_SQL = f"""
+WITH {RUN_BATCHES_SQL},
+t1 AS (SELECT {_COLS} FROM d1 WHERE id IS NOT NULL),
+m AS (SELECT t.*, b.id AS b_id,
+             {", ".join(f"b.{c} AS b_{c}" for c in CURATED_COLUMNS[1:])},
+             ({_DIFF2}) AS d2, ({_DIFF1H}) AS d1
+      FROM t1 t LEFT JOIN d2 b ON t.id = b.id)
+SELECT id, {", ".join(f"CASE WHEN b_id IS NOT NULL AND d1 THEN b_{c} ELSE {c} END AS {c}"
+                      if c in CUSTOMER_SCD2.scd1 else c for c in CURATED_COLUMNS[1:])},
+       CASE WHEN b_id IS NOT NULL AND (d1 OR d2) THEN TIMESTAMP '2025-07-01'
+            ELSE TIMESTAMP '2025-04-01' END AS etllastmodifiedtimestamp,
+       TIMESTAMP '1900-01-01' AS validfromdate,
+       CASE WHEN b_id IS NOT NULL AND d2 THEN TIMESTAMP '2025-06-30 23:59:59'
+            ELSE TIMESTAMP '2099-12-31 23:59:59' END AS validtodate,
+       CASE WHEN b_id IS NOT NULL AND d2 THEN 0 ELSE 1 END AS validflag
+FROM m
+UNION ALL
+SELECT b_id, {", ".join(f"b_{c}" for c in CURATED_COLUMNS[1:])}, TIMESTAMP '2025-07-01',
+       TIMESTAMP '2025-07-01', TIMESTAMP '2099-12-31 23:59:59', 1
+FROM m WHERE b_id IS NOT NULL AND d2
+UNION ALL
+SELECT {_COLS}, TIMESTAMP '2025-07-01', TIMESTAMP '1900-01-01', TIMESTAMP '2099-12-31 23:59:59', 1
+FROM d2 WHERE id IS NOT NULL AND id NOT IN (SELECT id FROM t1)
+"""

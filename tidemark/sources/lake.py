@@ -62,6 +62,14 @@ def scan_landing(spark: SparkSession, root: str, schema=None,
     return reader.parquet(root)
 
 
+def scan_json_log(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """A folder of JSON commit files, one JSON document per line, as rows."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)
+
+
 def scan_since(spark: SparkSession, root: str, column: str, since: dt.datetime,
                schema=None) -> DataFrame:
     """Rows of a partitioned folder newer than ``since``.
