@@ -28,3 +28,10 @@ def test_type1_dwh_id_unique(spark, sf01):
     df = C.curated_scd1_load(spark, sf01)
     assert df.select("dwh_id").distinct().count() == df.count()
     assert df.where("id is null").count() == 0
+
+
+def test_watermark_and_log_recorded(spark, sf001):
+    runs, control = C.two_runs(spark, C.read_feed(spark, sf001), C.CUSTOMER_SCD1, "merge", "wm")
+    assert control.watermark("wm") == runs[-1].watermark
+    log = control.run_log().collect()
+    assert len(log) == 2 and all(r.status == "success" for r in log)

@@ -18,7 +18,7 @@ WATERMARKS = ("task string, watermark timestamp_ntz, run_time timestamp_ntz")
 RUN_LOG = (
     "task string, lineage_id string, run_time timestamp_ntz, status string, "
     "source_rows bigint, batch_rows bigint, inserted bigint, updated bigint, "
-    "unchanged bigint, purged bigint, error string")
+    "unchanged bigint, purged bigint, error string, watermark timestamp_ntz")
 CENSUS = ("table_name string, changed_rows bigint, run_time timestamp_ntz")
 
 
@@ -45,19 +45,27 @@ class ControlStore:
             return self.spark.createDataFrame([], schema)
 
     def watermark(self, task: str, default: dt.datetime | None = None) -> dt.datetime | None:
-        rows = (self._read("watermarks", WATERMARKS).where(F.col("task") == task)
-                .orderBy(F.col("run_time").desc()).limit(1).collect())
+        """The latest stored watermark of ``task``: saved directly or with a successful run."""
+        saved = self._read("watermarks", WATERMARKS).where(F.col("task") == task)
+        runs = self.run_log().where((F.col("task") == task) & (F.col("status") == "success")
+                                    & F.col("watermark").isNotNull())
+        both = saved.select("watermark", "run_time").unionByName(runs.select("watermark",
+                                                                             "run_time"))
+        rows = both.orderBy(F.col("run_time").desc()).limit(1).collect()
         return rows[0]["watermark"] if rows else default
 
     def save_watermark(self, task: str, value: dt.datetime | None, run_ts: dt.datetime) -> None:
         self._append("watermarks", WATERMARKS, [(task, value, run_ts)])
 
     def log(self, task: str, lineage_id: str, run_ts: dt.datetime, status: str,
-            metrics: dict | None = None, error: str | None = None) -> None:
+            metrics: dict | None = None, error: str | None = None,
+            watermark: dt.datetime | None = None) -> None:
+        """Append one run-log row; a successful run may carry its new watermark."""
         m = metrics or {}
         self._append("run_log", RUN_LOG, [(
             task, lineage_id, run_ts, status, m.get("source_rows"), m.get("batch_rows"),
-            m.get("inserted"), m.get("updated"), m.get("unchanged"), m.get("purged"), error)])
+            m.get("inserted"), m.get("updated"), m.get("unchanged"), m.get("purged"), error,
+            watermark)])
 
     def run_log(self) -> DataFrame:
         return self._read("run_log", RUN_LOG)
