@@ -10,6 +10,7 @@ filtered scan, the scans are unioned and aggregated once.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -674,9 +675,9 @@ def create_serving_tables(spark: SparkSession, data_dir: str, serving_root: str)
     objects = _objects(spark, data_dir).join(F.broadcast(tasks), "object_id", "left")
     objects = objects.withColumn("iscreated", F.when(F.col("__made"), F.lit(1).cast("tinyint"))
                                  .otherwise(F.col("iscreated"))).drop("__made")
-    return write_objects(objects, f"{serving_root.rstrip('/')}/_objects")
+    return write_objects(objects, f"{serving_root.rstrip('/')}/_objects/{uuid.uuid4().hex}")
 
 
 def write_objects(objects: DataFrame, path: str) -> DataFrame:
-    objects.write.mode("overwrite").parquet(path)
+    objects.write.parquet(path)
     return objects.sparkSession.read.parquet(path)

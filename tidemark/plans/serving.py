@@ -48,16 +48,16 @@ def run_sync(spark: SparkSession, target: DataFrame, batch: DataFrame, root: str
              control: ControlStore | None = None):
     """Stage a batch, sync it into the serving table and record the run.
 
-    The batch is written to the staging twin first (replacing its previous
-    content) and the sync reads it from there, so a failure after staging can
-    be retried from the staged rows.  Returns the new serving state and the
+    The batch is written to the staging twin first (one folder per run) and
+    the sync reads it from there, so a failure after staging can be retried
+    from the staged rows.  Returns the new serving state and the
     advanced watermark and its folder.
     """
-    staged = write_table(batch.select(*target.columns), f"{root}/serving/stg_{table}")
+    label = run_ts.strftime("%Y%m%d%H%M%S")
+    staged = write_table(batch.select(*target.columns), f"{root}/serving/stg_{table}/run={label}")
     obs = Observation(f"sync-{uuid.uuid4().hex}")
     staged = staged.observe(obs, F.max("sinkmodifiedon").alias("high"),
                             F.count(F.lit(1)).alias("rows"))
-    label = run_ts.strftime("%Y%m%d%H%M%S")
     path = f"{root}/serving/{table}/state={label}"
     out = write_table(sync_serving(target, staged, ["id"]), path)
     high = obs.get["high"]

@@ -86,10 +86,12 @@ def scan_since(spark: SparkSession, root: str, column: str, since: dt.datetime,
 def land_snapshot(df: DataFrame, root: str, run_ts: dt.datetime) -> str:
     """Write ``df`` as a Snappy Parquet snapshot under ``root/<yyyyMMddHHmmss>``.
 
-    Re-running with the same time replaces that snapshot only.
+    A run time has one snapshot: re-running with the same time keeps the
+    snapshot already landed instead of adding a second copy, and nothing is
+    deleted.
     """
     path = f"{root.rstrip('/')}/{label_of(run_ts)}"
-    df.write.mode("overwrite").option("compression", "snappy").parquet(path)
+    df.write.mode("ignore").option("compression", "snappy").parquet(path)
     return path
 
 
@@ -129,13 +131,16 @@ def write_compacted(df: DataFrame, path: str, files: int = 1) -> None:
     ``coalesce`` merges partitions without a shuffle; it suits one landed batch,
     whose size is bounded by the landing interval.
     """
-    df.coalesce(files).write.mode("overwrite").parquet(path)
+    df.coalesce(files).write.parquet(path)
 
 
 def write_table(df: DataFrame, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Write a table state to a new folder and return it read back."""
+    """Write a table state to a new folder and return it read back.
+
+    The folder must not exist: a state is never written over another one.
+    """
     out = df.select(*columns) if columns else df
-    out.write.mode("overwrite").parquet(path)
+    out.write.parquet(path)
     return out.sparkSession.read.parquet(path)
 
 

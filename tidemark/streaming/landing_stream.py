@@ -12,6 +12,7 @@ from the checkpoint neither loses nor double-applies a batch.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,8 @@ class BatchVersions:
         self.root = root.rstrip("/")
 
     def path(self, batch_id: int) -> str:
-        return f"{self.root}/batch={batch_id}"
+        """A new folder for one attempt at ``batch_id``; a replay gets another one."""
+        return f"{self.root}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
 
     def _commits(self) -> DataFrame:
         try:
@@ -58,12 +60,14 @@ class BatchVersions:
     def stage(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Write the micro-batch's rows under ``_staged/batch=<id>`` and read them back.
 
+        Each attempt writes its own folder, so a replay never deletes files.
+
         Later steps then read a fixed copy through the job's own session, so a
         replay sees the same rows and row-count observations work as in batch
         jobs.
         """
-        path = f"{self.root}/_staged/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(path)
+        path = f"{self.root}/_staged/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
+        batch.write.parquet(path)
         return self.spark.read.schema(batch.schema).parquet(path)
 
     def current(self) -> DataFrame | None:
@@ -153,22 +157,33 @@ def stream_arrivals(spark: SparkSession, landing_root: str, schema: str, out_roo
                     late_minutes: int = LATE_MINUTES) -> None:
     """Per micro-batch, row counts per landing time and entity, written per batch id.
 
-    A replayed batch overwrites its own folder, so counts are never doubled.
+    Each attempt writes its own folder and is then committed; the result reads
+    one committed attempt per batch, so a replayed batch is never counted twice.
     """
+    versions = BatchVersions(spark, out_root)
+
     def step(batch: DataFrame, batch_id: int) -> None:
         late = F.col("sinkmodifiedon") < F.timestamp_add("MINUTE", F.lit(-late_minutes),
                                                          F.col("landed_at"))
         part = batch.groupBy("landed_at", "id").agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.coalesce(late, F.lit(False))).alias("late_rows"))
-        part.write.mode("overwrite").parquet(f"{out_root}/batch={batch_id}")
+        path = versions.path(batch_id)
+        part.write.parquet(path)
+        versions.commit(batch_id, path, None, None)
 
     _run(landing_stream(spark, landing_root, schema, max_files), step, checkpoint)
 
 
 def arrivals_result(spark: SparkSession, out_root: str) -> DataFrame:
-    """Final arrival counts per landing time from all processed batches."""
-    parts = spark.read.schema(ARRIVALS + ", batch int").parquet(out_root)
+    """Final arrival counts per landing time from all committed batches."""
+    commits = BatchVersions(spark, out_root)._commits()
+    latest = commits.groupBy("batch_id").agg(F.max("path").alias("path"))
+    paths = [r["path"] for r in latest.collect()]
+    if not paths:
+        return spark.createDataFrame([], "landed_at timestamp_ntz, rows bigint, entities bigint, "
+                                         "late_rows bigint")
+    parts = spark.read.schema(ARRIVALS).parquet(*paths)
     per_entity = parts.groupBy("landed_at", "id").agg(F.sum("rows").alias("rows"),
                                                       F.sum("late_rows").alias("late_rows"))
     return per_entity.groupBy("landed_at").agg(
