@@ -3,6 +3,7 @@ import pytest
 from tidemark.operators.cdc import apply_tombstones, guarded_merge, purge_deleted, sync_serving
 from tidemark.operators.quality import reconcile
 
+# made-up rows for the hand-worked tombstone case
 SCHEMA = "id string, recid bigint, isdelete tinyint, amount int"
 TARGET = [("a", 1, None, 10), ("b", 2, None, 20), ("c", 3, None, 30), ("d", 4, None, 40)]
 BATCH = [("a", 1, None, 11), ("b", None, 1, None), ("c", None, None, 99), ("d", 4, 1, 40),

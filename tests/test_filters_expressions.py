@@ -51,7 +51,7 @@ def murmur3_x86_32(data: bytes, seed: int) -> int:
     return h - (1 << 32) if h >= 1 << 31 else h
 
 
-def test_hash_values_match_reference_algorithms(spark, sf01):
+def test_hash_values_match_independent_implementations(spark, sf01):
     for r in E.hash_values(spark, sf01).collect():
         b = struct.pack("<q", r.recid)
         assert r.recid_xx64 == xxhash.xxh64_intdigest(b, seed=42) - (

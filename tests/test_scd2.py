@@ -14,6 +14,7 @@ from .oracle import rows_of
 D = dt.datetime
 SPEC = LoadSpec.build(["id", "email", "tier", "note"], keys=["id"], scd1=["email"],
                       scd2=["tier"], is_incremental=False)
+# made-up rows for a hand-worked case: one key with type-1 and type-2 changes
 BATCHES = [
     (D(2025, 1, 2), [("1", "a", "gold", "n1"), ("1", "b", "gold", "n2"), ("2", "c", "silver", "n3"),
                      (None, "x", "gold", "n4")]),

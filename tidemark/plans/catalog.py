@@ -402,7 +402,7 @@ def serving_schema_create(spark: SparkSession, data_dir: str) -> DataFrame:
     return defs
 
 
-# Reference SQL (DuckDB) for the jobs above, used as test oracles.
+# DuckDB SQL stating what the jobs above return, used as test oracles.
 
 _QUALIFIED = "lower(concat_ws('.', {p}database_name, {p}schema_name, {p}object_name))"
 

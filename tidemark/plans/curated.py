@@ -147,7 +147,7 @@ def change_classification(spark: SparkSession, data_dir: str,
     return classify_changes(target, batch, ["id"], ["email", "name", "dataareaid"], ["custgroup"])
 
 
-# Reference SQL (DuckDB) for the results above, used as test oracles.
+# DuckDB SQL stating what the jobs above return, used as test oracles.
 
 _DEDUP = ("QUALIFY row_number() OVER (PARTITION BY id ORDER BY sinkmodifiedon DESC NULLS LAST, "
           "landed_at DESC NULLS LAST) = 1")

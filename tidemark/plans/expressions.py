@@ -74,7 +74,7 @@ def date_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
                       round_to_second(s).alias("whole_second"), day_start(s).alias("day_start"))
 
 
-# Reference SQL (DuckDB) for the jobs above, used as test oracles.
+# DuckDB SQL stating what the jobs above return, used as test oracles.
 
 TEXT_NORMALISATION_SQL = """
 SELECT v.recid, lower(v.accountnum) AS account_lower, ltrim(v.accountnum, ' ') AS account_ltrim,

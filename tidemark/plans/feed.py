@@ -138,7 +138,7 @@ def entity_version_counts(df: DataFrame) -> DataFrame:
     return df.withColumn("versions", F.count(F.lit(1)).over(w))
 
 
-# Reference SQL (DuckDB) for the jobs above, used as test oracles.
+# DuckDB SQL stating what the jobs above return, used as test oracles.
 
 DUPLICATE_KEYS_SQL = """
 SELECT id, sinkmodifiedon, count(*) AS occurrences FROM custtable_feed

@@ -124,7 +124,7 @@ def unpaid_transactions_not_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return anti.unionByName(not_in)
 
 
-# Reference SQL (DuckDB) for the jobs above, used as test oracles.
+# DuckDB SQL stating what the jobs above return, used as test oracles.
 
 OPEN_AT_CUTOFF_SQL = """
 SELECT recid FROM vendtrans

@@ -86,7 +86,7 @@ def compact_landing_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(path)
 
 
-# Reference SQL (DuckDB) for the jobs above, used as test oracles.
+# DuckDB SQL stating what the jobs above return, used as test oracles.
 
 LAND_SOURCE_SNAPSHOT_SQL = "SELECT * FROM vendtrans"
 WRITE_FEED_BY_DAY_SQL = """

@@ -261,8 +261,8 @@ def report_for(src: Sources, calls: Sequence[Call], s: Settings = DEFAULT_SETTIN
     """The twelve-column report for every call, with the call's parameters.
 
     A voucher with several journal dimension names has its totals multiplied,
-    as in the source report; ``collapse_dimensions`` keeps one name per voucher
-    (the smallest) instead.
+    since each dimension row joins every ledger line of the voucher;
+    ``collapse_dimensions`` keeps one name per voucher (the smallest) instead.
     """
     L = ledger_lines_for(src, calls, s)
     V = voucher_tiers_for(src, calls, s).select(
@@ -385,8 +385,9 @@ def month_end_payables(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(F.col("p_cutoff").alias("cutoff"), *REPORT_COLUMNS)
 
 
-# Reference SQL (DuckDB) for the standard call, used as test oracles.  It
-# follows the source report step by step: tiers in sequence with NOT IN.
+# DuckDB SQL stating what the standard call returns, used as test oracles.  It
+# applies the rules literally: tiers one after another, each excluding the
+# vouchers of earlier tiers with NOT IN.
 
 PAYABLES_INPUTS_SQL = """
 vt AS (SELECT recid, rtrim(voucher) AS voucher, rtrim(dataareaid) AS dataareaid,

@@ -68,7 +68,7 @@ def run_sync(spark: SparkSession, target: DataFrame, batch: DataFrame, root: str
     return out, wm, path
 
 
-# Reference SQL (DuckDB) for the bulk reload, used as a test oracle.
+# DuckDB SQL stating what the bulk reload returns, used as a test oracle.
 BULK_RELOAD_SQL = """
 SELECT id, recid, isdelete, sinkmodifiedon, dataareaid, accountnum, name, email, custgroup,
        creditlimit FROM custtable_feed WHERE recid IS NOT NULL
