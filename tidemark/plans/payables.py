@@ -195,6 +195,40 @@ def _group_tier(df: DataFrame, keys: Sequence[str], tier: int) -> DataFrame:
     ).where(F.col("value") != 0).withColumn("tier", F.lit(tier)))
 
 
+def _group_tiers(df: DataFrame, keys: Sequence[str], conditions: dict) -> DataFrame:
+    """Several tiers over the same rows in one aggregation.
+
+    Each tier's aggregates only see the rows meeting its condition; a tier row
+    is produced for a group with at least one such row and a non-zero total.
+    """
+    aggs = []
+    for k, cond in conditions.items():
+        def on(c, cond=cond):
+            return F.when(F.coalesce(cond, F.lit(False)), c)
+        aggs += [
+            F.count_if(F.coalesce(cond, F.lit(False))).alias(f"n{k}"),
+            F.sum(on(F.col("amountmst"))).alias(f"value{k}"),
+            F.to_date(F.min(on(F.col("transdate")))).alias(f"transdate{k}"),
+            F.to_date(F.min(on(F.col("approveddate")))).alias(f"approveddate{k}"),
+            F.min(on(F.col("invoice"))).alias(f"invoice{k}"),
+            F.min(on(F.col("accountnum"))).alias(f"accountnum{k}"),
+            F.min(on(F.col("dataareaid"))).alias(f"dataareaid{k}"),
+            F.to_date(F.min(on(F.col("duedate")))).alias(f"duedate{k}"),
+            F.to_date(F.min(on(F.col("lastsettledate")))).alias(f"settledate{k}"),
+        ]
+    g = df.groupBy(*keys, "voucher").agg(*aggs)
+    fields = ["value", "transdate", "approveddate", "invoice", "accountnum", "dataareaid",
+              "duedate", "settledate"]
+    per_tier = F.array(*[
+        F.when((F.col(f"n{k}") > 0) & (F.col(f"value{k}") != 0), F.struct(
+            *[F.col(f"{f}{k}").alias(f) for f in fields], F.lit(k).alias("tier")))
+        for k in conditions])
+    out = g.select(*keys, "voucher", F.explode(F.filter(per_tier, lambda x: x.isNotNull()))
+                   .alias("__t"))
+    return out.select(*keys, "voucher", *[F.col("__t." + f).alias(f) for f in fields],
+                      F.col("__t.tier").alias("tier"))
+
+
 def _calls_by_cutoff(df: DataFrame, calls: Sequence[Call]) -> DataFrame:
     """Copy per-cut-off rows to every call with that cut-off."""
     arr = F.array(*[_call_struct(i, c) for i, c in enumerate(calls)])
@@ -221,17 +255,22 @@ def voucher_tiers_for(src: Sources, calls: Sequence[Call], s: Settings,
     base = _tier_rows(src.vendtrans)
 
     # Tier 1: posted to the ledger after approval; settled at the cut-off or
-    # approved after it.
+    # approved after it.  Each header joins with its number of ledger lines
+    # (counted once per header), so the total inflated by the lines is the
+    # amount times that count, without joining every line.
     own = with_calls(base.where(not_excluded(F.col("dataareaid"), s)), calls,
                      company=F.col("dataareaid"))
+    line_counts = src.lines.groupBy(F.col("generaljournalentry").alias("h_recid")).agg(
+        F.count(F.lit(1)).alias("n_lines"))
     hdr = src.headers.select(F.col("recid").alias("h_recid"), "subledgervoucher",
-                             "subledgervoucherdataareaid", "accountingdate")
+                             "subledgervoucherdataareaid", "accountingdate") \
+        .join(line_counts, "h_recid")
     t1 = (own.join(hdr, (own["voucher"] == hdr["subledgervoucher"])
                    & (own["dataareaid"] == hdr["subledgervoucherdataareaid"]))
-          .join(src.lines.select(F.col("generaljournalentry").alias("h_recid")), "h_recid")
           .join(balances.select("p_cutoff", "invoice"), ["p_cutoff", "invoice"])
           .where((F.to_date("accountingdate") > F.col("A"))
-                 & ((F.col("S") == T) | (F.col("A") > T)) & (F.col("accountingevent") == 0)))
+                 & ((F.col("S") == T) | (F.col("A") > T)) & (F.col("accountingevent") == 0))
+          .withColumn("amountmst", F.col("amountmst") * F.col("n_lines")))
     t1 = _group_tier(t1.join(paid_keys, ["p_cutoff", "voucher"], "left_anti"), CALL, 1)
 
     # Tier 2: a closed invoice balance; settled by the cut-off or approved after it.
@@ -239,14 +278,18 @@ def voucher_tiers_for(src: Sources, calls: Sequence[Call], s: Settings,
           .where(((F.col("S") <= T) | (F.col("A") > T)) & (F.col("accountingevent") == 0)))
     t2 = _group_tier(t2.join(paid_keys, ["p_cutoff", "voucher"], "left_anti"), CALL, 2)
 
-    # Tier 3: any company; dated by the cut-off and open at it or approved after it.
-    any_co = with_calls(base, calls, cutoffs_only=True)
-    t3 = any_co.where(((F.col("S") >= T) | (F.col("A") > T))
-                      & (F.col("transdate") <= _midnight(T)) & (F.col("accountingevent") == 0))
-    t3 = _group_tier(t3.join(paid_keys, ["p_cutoff", "voucher"], "left_anti"), ["p_cutoff"], 3)
-
-    # Tier 4: any company; approved after the cut-off, whatever the event.
-    t4 = _group_tier(any_co.where(F.col("A") > T), ["p_cutoff"], 4)
+    # Tiers 3 and 4 read the same rows of any company, so one aggregation per
+    # cut-off and voucher computes both.  Tier 3: dated by the cut-off, open at
+    # it or approved after it, not paid.  Tier 4: approved after the cut-off,
+    # whatever the event and payment.
+    any_co = with_calls(base, calls, cutoffs_only=True).join(
+        paid_keys.withColumn("__paid", F.lit(True)), ["p_cutoff", "voucher"], "left")
+    c3 = (((F.col("S") >= T) | (F.col("A") > T)) & (F.col("transdate") <= _midnight(T))
+          & (F.col("accountingevent") == 0) & F.col("__paid").isNull())
+    c4 = F.col("A") > T
+    t34 = _group_tiers(any_co, ["p_cutoff"], {3: c3, 4: c4})
+    t3 = t34.where(F.col("tier") == 3)
+    t4 = t34.where(F.col("tier") == 4)
 
     cols = CALL + TIER_COLUMNS + ["tier"]
     tiers = (t1.select(*cols).unionByName(t2.select(*cols))
