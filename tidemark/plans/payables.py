@@ -250,7 +250,10 @@ def voucher_tiers_for(src: Sources, calls: Sequence[Call], s: Settings,
     """
     paid = paid if paid is not None else paid_vouchers_for(src, calls, s)
     balances = balances if balances is not None else invoice_balances_for(src, calls, s)
-    paid_keys = paid.select("p_cutoff", "voucher").distinct()
+    # Both sets are read by several tiers; they are written once to the shared
+    # checkpoint folder rather than recomputed from the source tables by each.
+    paid_keys = paid.select("p_cutoff", "voucher").distinct().checkpoint()
+    balances = balances.checkpoint()
     T = F.col("p_cutoff")
     base = _tier_rows(src.vendtrans)
 
