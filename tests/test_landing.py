@@ -45,3 +45,19 @@ def test_day_read_prunes_partitions(spark, sf01):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan
     assert "= 2025)" in plan
+
+
+def test_hot_day_is_split_across_tasks(spark, scratch):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from tidemark.sources.lake import write_by_day
+    # made-up rows: nine in ten fall on one day
+    base = spark.range(20000).select(
+        F.col("id"),
+        F.when(F.col("id") % 10 == 0, F.lit(dt.datetime(2025, 1, 2)))
+        .otherwise(F.lit(dt.datetime(2025, 1, 1))).cast("timestamp_ntz").alias("ts"))
+    write_by_day(base, scratch, "ts")
+    hot = glob.glob(os.path.join(scratch, "year=2025", "month=1", "day=1", "*.parquet"))
+    cold = glob.glob(os.path.join(scratch, "year=2025", "month=1", "day=2", "*.parquet"))
+    assert len(hot) >= 4 and len(cold) >= 1
+    assert spark.read.parquet(scratch).count() == 20000

@@ -261,8 +261,10 @@ def voucher_tiers_for(src: Sources, calls: Sequence[Call], s: Settings,
     # approved after it.  Each header joins with its number of ledger lines
     # (counted once per header), so the total inflated by the lines is the
     # amount times that count, without joining every line.
-    own = with_calls(base.where(not_excluded(F.col("dataareaid"), s)), calls,
-                     company=F.col("dataareaid"))
+    # Only rows with an invoice can meet a balance, so rows without one are
+    # dropped before the joins rather than shuffled to a single partition.
+    own = with_calls(base.where(not_excluded(F.col("dataareaid"), s) & present(F.col("invoice"))),
+                     calls, company=F.col("dataareaid"))
     line_counts = src.lines.groupBy(F.col("generaljournalentry").alias("h_recid")).agg(
         F.count(F.lit(1)).alias("n_lines"))
     hdr = src.headers.select(F.col("recid").alias("h_recid"), "subledgervoucher",

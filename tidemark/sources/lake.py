@@ -103,11 +103,25 @@ def append_batch(df: DataFrame, root: str, batch_ts: dt.datetime,
     return stamped
 
 
+def balanced_for_layout(df: DataFrame, cols, partitions: int | None = None) -> DataFrame:
+    """Spread rows over tasks for a partitioned write without skew.
+
+    Range partitioning on the folder columns plus a row hash keeps each task
+    to a contiguous run of folder values (few files per folder), while a hot
+    value, such as one day holding a large share of the rows, is split across
+    several tasks instead of landing in one.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *[F.col(c) for c in cols],
+                                 F.xxhash64(*[F.col(c) for c in df.columns]))
+
+
 def write_by_day(df: DataFrame, root: str, ts_col: str) -> None:
     """Append under ``year=/month=/day=`` folders of ``ts_col``."""
-    (df.withColumns({"year": F.year(ts_col), "month": F.month(ts_col), "day": F.dayofmonth(ts_col)})
-       .repartition("year", "month", "day")
-       .write.mode("append").partitionBy("year", "month", "day").parquet(root))
+    dated = df.withColumns({"year": F.year(ts_col), "month": F.month(ts_col),
+                            "day": F.dayofmonth(ts_col)})
+    (balanced_for_layout(dated, ["year", "month", "day"])
+     .write.mode("append").partitionBy("year", "month", "day").parquet(root))
 
 
 def read_day(spark: SparkSession, root: str, day: dt.date,
@@ -122,7 +136,7 @@ def read_day(spark: SparkSession, root: str, day: dt.date,
 
 def write_by_batch(df: DataFrame, root: str, batch_col: str) -> None:
     """Append one partition folder per distinct batch time."""
-    df.repartition(batch_col).write.mode("append").partitionBy(batch_col).parquet(root)
+    balanced_for_layout(df, [batch_col]).write.mode("append").partitionBy(batch_col).parquet(root)
 
 
 def write_compacted(df: DataFrame, path: str, files: int = 1) -> None:
