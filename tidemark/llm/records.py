@@ -12,7 +12,6 @@ import json
 import struct
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -20,13 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-FILE_BYTES = 32 << 20
+FILE_BYTES = 16 << 20
 HEADER, CHECK = struct.Struct("<Qq"), struct.Struct("<I")
 DATA_AT = HEADER.size + CHECK.size
 NO_ID = -(1 << 63)  # stands for a missing record id
 _MASK_DELTA = 0xA282EAD8
 # Words remembered by one Python worker, in characters.
-CACHE_CHARS = 12_000_000
+CACHE_CHARS = 8_000_000
 INDEX = "file string, offset long, record_id long, length long, checksum long, before long"
 
 
@@ -151,41 +150,48 @@ class WordTokenizer:
     def __reduce__(self):
         return WordTokenizer, (self.definition,)
 
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        if self._tokenizer is None:
-            from tokenizers import Tokenizer
+    def _load(self) -> None:
+        from tokenizers import Tokenizer
+
+        self._tokenizer = Tokenizer.from_str(self.definition)
+        self._tokenizer.no_padding()
+        self._tokenizer.no_truncation()
+        self._mark = json.loads(self.definition)["added_tokens"][0]
 
-            self._tokenizer = Tokenizer.from_str(self.definition)
-            self._tokenizer.no_padding()
-            self._tokenizer.no_truncation()
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4") for x in found]
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
     def _learn(self, words: list[str]) -> None:
-        # A special token between words marks where the ids of each word end.
-        special = json.loads(self.definition)["added_tokens"][0]
-        groups = [words[i:i + 32] for i in range(0, len(words), 32)]
-        for group, ids in zip(groups, self._ids([special["content"].join(g) for g in groups])):
-            cuts = np.flatnonzero(ids == special["id"])
-            parts = [ids[a + 1:b] for a, b in zip([-1, *cuts], [*cuts, len(ids)])]
-            if len(parts) != len(group):  # a word holds that token itself
-                parts = self._ids(group)
+        for at in range(0, len(words), 512):
+            group = words[at:at + 512]
+            # A special token between words marks where the ids of each word end.
+            ids = self._ids(self._mark["content"].join(group))
+            cuts = np.flatnonzero(ids == self._mark["id"]).tolist()
+            if len(cuts) == len(group) - 1:
+                parts = [ids[a + 1:b] for a, b in zip([-1, *cuts], [*cuts, len(ids)])]
+            else:  # a word holds that token itself
+                parts = map(self._ids, group)
             self._known.update((w, p.tobytes()) for w, p in zip(group, parts))
         self._known_chars += sum(map(len, words))
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text; missing texts have none."""
+    def encode(self, text: str | None) -> bytes:
+        """Little-endian unsigned 32-bit ids of a whole text; a missing text has none."""
+        if not text:
+            return b""
+        if self._tokenizer is None:
+            self._load()
         # Information separators end a word in Python but not in the tokenizer.
-        odd = {i for i, t in enumerate(texts) if t and any(c in t for c in "\x1c\x1d\x1e\x1f")}
-        words = [t.split() if t and i not in odd else [] for i, t in enumerate(texts)]
+        if any(c in text for c in "\x1c\x1d\x1e\x1f"):
+            return self._ids(text).tobytes()
         if self._known_chars > CACHE_CHARS:
             self._known.clear()
             self._known_chars = 0
-        self._learn(list(set(chain.from_iterable(words)).difference(self._known)))
-        out = [b"".join(map(self._known.__getitem__, w)) for w in words]
-        for i in odd:
-            out[i] = self._ids([texts[i]])[0].tobytes()
-        return out
+        words = text.split()
+        parts = list(map(self._known.get, words))
+        if None in parts:
+            self._learn(list({w for w, p in zip(words, parts) if p is None}))
+            parts = map(self._known.__getitem__, words)
+        return b"".join(parts)
 
 
 def encode_words(definition: str, text: Column | str, end_id: int | None = None) -> Column:
@@ -196,7 +202,6 @@ def encode_words(definition: str, text: Column | str, end_id: int | None = None)
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([ids + end for ids in shared.value.encode(list(texts))],
-                            dtype=object)
+            yield pd.Series([shared.value.encode(t) + end for t in texts], dtype=object)
 
     return encode(text)
