@@ -111,10 +111,9 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     records.write_records(records.in_order(docs, "doc_id", "text").withColumn("ids", ids),
                           "doc_id", "ids", f"{path}/data")
     records.index_records(spark, f"{path}/data").write.parquet(f"{path}/index")
-    index = records.data_before(spark.read.parquet(f"{path}/index"))
-    return index.select(F.col("record_id").alias("doc_id"), (F.col("start") / 4).cast("long").alias("start"),
-                        (F.col("length") / 4).cast("long").alias("n_tokens"),
-                        F.col("checksum").alias("ids_crc32"))
+    index = records.ids_before(spark.read.parquet(f"{path}/index"))
+    return index.select(F.col("record_id").alias("doc_id"), "start",
+                        F.col("n_ids").alias("n_tokens"), "ids_crc32")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Token ids as length-delimited binary records, with an offset index for shuffled reads.
 
-A record is a header (data length and record id, 8 bytes each, then a masked checksum of
-both), the data and a masked checksum of the data; all numbers are little-endian.  Spark's
+A record is a header (data length and record id in 8 bytes each, bytes per token id in one,
+then a masked checksum of these), the ids and a masked checksum of the ids; all numbers are
+little-endian and ids take two bytes where they all fit.  Spark's
 text writer puts the records into files, so they reach any storage Spark can write to and
 only complete attempts are kept; its line feed after each record closes the frame.
 """
@@ -11,22 +12,26 @@ from __future__ import annotations
 import json
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidemark.llm.bpe import byte_letters
+
 FILE_BYTES = 16 << 20
-HEADER, CHECK = struct.Struct("<Qq"), struct.Struct("<I")
+HEADER, CHECK = struct.Struct("<QqB"), struct.Struct("<I")
 DATA_AT = HEADER.size + CHECK.size
 NO_ID = -(1 << 63)  # stands for a missing record id
 _MASK_DELTA = 0xA282EAD8
 # Words remembered by one Python worker, in characters.
 CACHE_CHARS = 8_000_000
-INDEX = "file string, offset long, record_id long, length long, checksum long, before long"
+INDEX = "file string, offset long, record_id long, length long, n_ids long, ids_crc32 long, before long"
 
 
 def mask(checksum: int) -> int:
@@ -34,93 +39,95 @@ def mask(checksum: int) -> int:
     return ((checksum >> 15 | checksum << 17) + _MASK_DELTA) & 0xFFFFFFFF
 
 
-def frame(record_id: int, data: bytes) -> bytes:
-    head = HEADER.pack(len(data), record_id)
+def frame(record_id: int, ids: bytes) -> bytes:
+    """One record of token ids, given as little-endian unsigned 32-bit integers."""
+    values = np.frombuffer(ids, "<u4")
+    width = 2 if len(values) == 0 or values.max() < 1 << 16 else 4
+    data = values.astype(f"<u{width}").tobytes()
+    head = HEADER.pack(len(data), record_id, width)
     return b"".join((head, CHECK.pack(mask(zlib.crc32(head))), data,
                      CHECK.pack(mask(zlib.crc32(data)))))
 
 
-def unframe(content: bytes) -> Iterator[tuple[int, int, bytes, int]]:
-    """``(offset, record_id, data, checksum)`` of each record; damaged files raise."""
-    view, at = memoryview(content), 0
+def unframe(content: bytes, at: int = 0) -> Iterator[tuple[int, int, int, bytes]]:
+    """``(offset, length, record_id, ids)`` of each record from ``at``; damage raises."""
+    view = memoryview(content)
     while at < len(view):
-        length, record_id = HEADER.unpack_from(view, at)
+        length, record_id, width = HEADER.unpack_from(view, at)
         start = at + DATA_AT
         if (CHECK.unpack_from(view, start - CHECK.size)[0]
                 != mask(zlib.crc32(view[at:at + HEADER.size]))):
             raise ValueError(f"damaged record header at byte {at}")
         data = view[start:start + length]
-        checksum = zlib.crc32(data)
-        if CHECK.unpack_from(view, start + length)[0] != mask(checksum):
+        if CHECK.unpack_from(view, start + length)[0] != mask(zlib.crc32(data)):
             raise ValueError(f"damaged record data at byte {start}")
-        yield at, record_id, data, checksum
-        at = start + length + CHECK.size + 1
+        end = start + length + CHECK.size + 1
+        yield at, end - at, record_id, np.frombuffer(data, f"<u{width}").astype("<u4").tobytes()
+        at = end
 
 
-def write_records(rows: DataFrame, record_id: str, data: str, path: str) -> None:
-    """Write binary ``data`` as one record per row, in the order of the rows.
+def write_records(rows: DataFrame, record_id: str, ids: str, path: str) -> None:
+    """Write the token ids of each row as one record, in the order of the rows.
 
-    ``path`` must not exist.  NULL data is written as an empty record.
+    ``path`` must not exist.  NULL ids are written as an empty record.
     """
 
     @F.pandas_udf("binary")
-    def framed(ids: pd.Series, values: pd.Series) -> pd.Series:
-        return pd.Series([frame(i, v or b"") for i, v in zip(ids, values)], dtype=object)
+    def framed(names: pd.Series, values: pd.Series) -> pd.Series:
+        return pd.Series([frame(n, v or b"") for n, v in zip(names, values)], dtype=object)
 
     known = F.coalesce(F.col(record_id), F.lit(NO_ID))
-    rows.select(framed(known, data).cast("string")).write.text(path)
+    rows.select(framed(known, ids).cast("string")).write.text(path)
+
+
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    return (spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
+            .select(F.col("path").alias("file"), "content"))
 
 
 def index_records(spark: SparkSession, path: str) -> DataFrame:
     """Where each record of the files under ``path`` lies, after checking every checksum.
 
-    ``before`` is the number of data bytes of all records that precede it in its file, and
-    ``checksum`` the plain CRC-32 of its data.
+    ``before`` counts the ids of all records that precede it in its file, and ``ids_crc32``
+    is the checksum of its ids as unsigned 32-bit integers.
     """
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for files in batches:
-            for file, content in zip(files["path"], files["content"]):
+            for file, content in zip(files["file"], files["content"]):
                 found = pd.DataFrame(
-                    [(offset, record_id, len(data), checksum)
-                     for offset, record_id, data, checksum in unframe(content)],
-                    columns=["offset", "record_id", "length", "checksum"])
-                yield found.assign(file=file, before=found["length"].cumsum() - found["length"])
-
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-             .select("path", "content"))
-    return files.mapInPandas(scan, INDEX).withColumn(
+                    [(offset, record_id, length, len(ids) // 4, zlib.crc32(ids))
+                     for offset, length, record_id, ids in unframe(content)],
+                    columns=["offset", "record_id", "length", "n_ids", "ids_crc32"])
+                yield found.assign(file=file, before=found["n_ids"].cumsum() - found["n_ids"])
+
+    return _files(spark, path).mapInPandas(scan, INDEX).withColumn(
         "record_id", F.nullif("record_id", F.lit(NO_ID)))
 
 
 def read_records(spark: SparkSession, path: str, index: DataFrame) -> DataFrame:
-    """``(record_id, data)`` of the records listed in ``index``, in any order."""
+    """``(record_id, ids)`` of the records listed in ``index``, in any order."""
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for files in batches:
-            for content, places in zip(files["content"], files["places"]):
-                rows = [(p["record_id"], content[p["offset"] + DATA_AT:][:p["length"]])
-                        for p in places]
-                yield pd.DataFrame(rows, columns=["record_id", "data"])
-
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-             .select(F.col("path").alias("file"), "content"))
-    places = index.groupBy("file").agg(
-        F.collect_list(F.struct(F.coalesce("record_id", F.lit(NO_ID)).alias("record_id"), "offset",
-                                "length")).alias("places"))
-    return files.join(places, "file").select("content", "places").mapInPandas(
-        fetch, "record_id long, data binary").withColumn(
-        "record_id", F.nullif("record_id", F.lit(NO_ID)))
+            for content, offsets in zip(files["content"], files["offsets"]):
+                rows = [next(unframe(content, at))[2:] for at in offsets]
+                yield pd.DataFrame(rows, columns=["record_id", "ids"])
+
+    offsets = index.groupBy("file").agg(F.collect_list("offset").alias("offsets"))
+    return (_files(spark, path).join(offsets, "file").select("content", "offsets")
+            .mapInPandas(fetch, "record_id long, ids binary")
+            .withColumn("record_id", F.nullif("record_id", F.lit(NO_ID))))
 
 
-def data_before(index: DataFrame) -> DataFrame:
-    """``index`` with ``start``: the data bytes of all records before each one, over all files.
+def ids_before(index: DataFrame) -> DataFrame:
+    """``index`` with ``start``: the number of ids in all records before each one.
 
     Files follow each other by name.  Only one row per file is summed in order.
     """
-    totals = index.groupBy("file").agg(F.sum("length").alias("file_length"))
+    totals = index.groupBy("file").agg(F.sum("n_ids").alias("file_ids"))
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select("file", F.coalesce(F.sum("file_length").over(earlier), F.lit(0))
+    starts = totals.select("file", F.coalesce(F.sum("file_ids").over(earlier), F.lit(0))
                            .alias("file_start"))
     return (index.join(F.broadcast(starts), "file")
             .withColumn("start", F.col("file_start") + F.col("before")).drop("file_start"))
@@ -135,10 +142,10 @@ def in_order(rows: DataFrame, record_id: str, text: str, file_bytes: int = FILE_
 
 
 class WordTokenizer:
-    """Whole-text encoding with a tokenizer that drops white space between words.
+    """Whole-text encoding with a byte-level tokenizer that drops white space between words.
 
-    As white space then never joins two tokens, each distinct word goes through the
-    tokenizer once and its ids are remembered.
+    As white space then never joins two tokens, each distinct word passes the tokenizer's
+    steps (normaliser, split pattern, merges) once and its ids are remembered.
     """
 
     def __init__(self, definition: str):
@@ -156,23 +163,21 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_str(self.definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._mark = json.loads(self.definition)["added_tokens"][0]
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
-
-    def _learn(self, words: list[str]) -> None:
-        for at in range(0, len(words), 512):
-            group = words[at:at + 512]
-            # A special token between words marks where the ids of each word end.
-            ids = self._ids(self._mark["content"].join(group))
-            cuts = np.flatnonzero(ids == self._mark["id"]).tolist()
-            if len(cuts) == len(group) - 1:
-                parts = [ids[a + 1:b] for a, b in zip([-1, *cuts], [*cuts, len(ids)])]
-            else:  # a word holds that token itself
-                parts = map(self._ids, group)
-            self._known.update((w, p.tobytes()) for w, p in zip(group, parts))
-        self._known_chars += sum(map(len, words))
+        spec = json.loads(self.definition)
+        self._pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self._letters = {byte: letter for letter, byte in byte_letters().items()}
+        # Special tokens, and separators that end a word only in Python, need the whole text.
+        self._whole = regex.compile("|".join(
+            [r"[\x1c-\x1f]", *(regex.escape(t["content"]) for t in spec["added_tokens"])]))
+
+    def _encode_word(self, word: str) -> bytes:
+        ids = array("I")
+        for piece in self._pieces.findall(self._tokenizer.normalizer.normalize_str(word)):
+            letters = piece.encode().decode("latin-1").translate(self._letters)
+            ids.extend(token.id for token in self._tokenizer.model.tokenize(letters))
+        self._known[word] = ids.tobytes()
+        self._known_chars += len(word)
+        return self._known[word]
 
     def encode(self, text: str | None) -> bytes:
         """Little-endian unsigned 32-bit ids of a whole text; a missing text has none."""
@@ -180,18 +185,13 @@ class WordTokenizer:
             return b""
         if self._tokenizer is None:
             self._load()
-        # Information separators end a word in Python but not in the tokenizer.
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):
-            return self._ids(text).tobytes()
+        if self._whole.search(text):
+            return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if self._known_chars > CACHE_CHARS:
             self._known.clear()
             self._known_chars = 0
-        words = text.split()
-        parts = list(map(self._known.get, words))
-        if None in parts:
-            self._learn(list({w for w, p in zip(words, parts) if p is None}))
-            parts = map(self._known.__getitem__, words)
-        return b"".join(parts)
+        known, new = self._known, self._encode_word
+        return b"".join([known[w] if w in known else new(w) for w in text.split()])
 
 
 def encode_words(definition: str, text: Column | str, end_id: int | None = None) -> Column:
