@@ -11,6 +11,7 @@ import math
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ UNKNOWN = "und"
 SAMPLE_CHARS = 80_000
 SAMPLE_DOCS = 400
 # Distinct words remembered by one Python worker, in characters.
-CACHE_CHARS = 8_000_000
+CACHE_CHARS = 4_000_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -74,9 +75,12 @@ class LanguageModel:
 
     def __init__(self, samples: dict[str, str]):
         self.samples = dict(sorted(samples.items()))
-        self._parsers: list[tuple[SuffixAutomaton, float]] | None = None
-        self._known: dict[str, tuple[float, ...]] = {}
+        self._parsers: list[SuffixAutomaton] = []
+        # Words share few combinations of phrase counts, so each is kept as a number.
+        self._known: dict[str, int] = {}
         self._known_chars = 0
+        self._kinds: dict[tuple[int, ...], int] = {}
+        self._costs = np.zeros((0, len(self.samples)))
 
     def __getstate__(self):
         return self.samples
@@ -84,32 +88,36 @@ class LanguageModel:
     def __setstate__(self, samples):
         self.__init__(samples)
 
-    def _cost(self, word: str) -> tuple[float, ...]:
-        found = self._known.get(word)
-        if found is None:
-            if self._parsers is None:
-                self._parsers = [(SuffixAutomaton(s), math.log2(len(s) + 2))
-                                 for s in self.samples.values()]
-            padded = f" {word} "
-            found = tuple(a.phrases(padded) * bits for a, bits in self._parsers)
-            if self._known_chars > CACHE_CHARS:
-                self._known.clear()
-                self._known_chars = 0
-            self._known[word] = found
-            self._known_chars += len(word)
-        return found
+    def _kind(self, word: str) -> int:
+        """The number of the word's phrase counts, one count per language."""
+        if not self._parsers:
+            self._parsers = [SuffixAutomaton(s) for s in self.samples.values()]
+        padded = f" {word} "
+        counts = tuple([a.phrases(padded) for a in self._parsers])
+        kind = self._kinds.setdefault(counts, len(self._kinds))
+        if self._known_chars > CACHE_CHARS:
+            self._known.clear()
+            self._known_chars = 0
+        self._known[word] = kind
+        self._known_chars += len(word)
+        return kind
 
     def detect(self, text: str | None) -> tuple[str, float]:
         """The language of a whole text and its lead over the runner-up, from 0 to 1."""
         words = _WORD.findall(text.lower()) if text else []
         if not words or not self.samples:
             return UNKNOWN, 0.0
-        known, cost = self._known, self._cost
-        totals = [sum(c) for c in zip(*[known.get(w) or cost(w) for w in words])]
-        order = sorted(range(len(totals)), key=totals.__getitem__)
-        best = totals[order[0]]
-        second = totals[order[1]] if len(order) > 1 else best * 2
-        return list(self.samples)[order[0]], 1.0 - best / second
+        known, new = self._known, self._kind
+        seen = np.bincount([known[w] if w in known else new(w) for w in words],
+                           minlength=len(self._costs))
+        if len(self._kinds) > len(self._costs):
+            bits = [math.log2(len(s) + 2) for s in self.samples.values()]
+            self._costs = np.array(list(self._kinds)) * bits
+            seen = np.pad(seen, (0, len(self._costs) - len(seen)))
+        totals = seen @ self._costs
+        order = np.argsort(totals, kind="stable")
+        runner_up = totals[order[1]] if len(order) > 1 else 2 * totals[order[0]]
+        return list(self.samples)[order[0]], float(1 - totals[order[0]] / runner_up)
 
 
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",

@@ -14,6 +14,7 @@ import struct
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,8 @@ DATA_AT = HEADER.size + CHECK.size
 NO_ID = -(1 << 63)  # stands for a missing record id
 _MASK_DELTA = 0xA282EAD8
 # Words remembered by one Python worker, in characters.
-CACHE_CHARS = 8_000_000
+CACHE_CHARS = 5_000_000
+CACHE_PIECES = 1 << 17
 INDEX = "file string, offset long, record_id long, length long, n_ids long, ids_crc32 long, before long"
 
 
@@ -166,18 +168,20 @@ class WordTokenizer:
         spec = json.loads(self.definition)
         self._pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self._letters = {byte: letter for letter, byte in byte_letters().items()}
+        self._piece_ids = lru_cache(CACHE_PIECES)(self._encode_piece)
         # Special tokens, and separators that end a word only in Python, need the whole text.
         self._whole = regex.compile("|".join(
             [r"[\x1c-\x1f]", *(regex.escape(t["content"]) for t in spec["added_tokens"])]))
 
+    def _encode_piece(self, piece: str) -> bytes:
+        letters = piece.encode().decode("latin-1").translate(self._letters)
+        return array("I", [t.id for t in self._tokenizer.model.tokenize(letters)]).tobytes()
+
     def _encode_word(self, word: str) -> bytes:
-        ids = array("I")
-        for piece in self._pieces.findall(self._tokenizer.normalizer.normalize_str(word)):
-            letters = piece.encode().decode("latin-1").translate(self._letters)
-            ids.extend(token.id for token in self._tokenizer.model.tokenize(letters))
-        self._known[word] = ids.tobytes()
+        pieces = self._pieces.findall(self._tokenizer.normalizer.normalize_str(word))
+        ids = self._known[word] = b"".join(map(self._piece_ids, pieces))
         self._known_chars += len(word)
-        return self._known[word]
+        return ids
 
     def encode(self, text: str | None) -> bytes:
         """Little-endian unsigned 32-bit ids of a whole text; a missing text has none."""
