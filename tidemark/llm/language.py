@@ -20,10 +20,10 @@ from pyspark.sql.window import Window
 UNKNOWN = "und"
 # Labelled text that one language's automaton is built from; the sample is the only part
 # of the corpus that the model sees.
-SAMPLE_CHARS = 80_000
-SAMPLE_DOCS = 400
+SAMPLE_CHARS = 40_000
+SAMPLE_DOCS = 200
 # Distinct words remembered by one Python worker, in characters.
-CACHE_CHARS = 4_000_000
+CACHE_CHARS = 3_000_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
