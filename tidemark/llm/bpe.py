@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 # with one leading space, then white space.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Encoded words remembered by one Python worker, in characters.
-CACHE_CHARS = 4_000_000
+CACHE_CHARS = 2_500_000
 
 
 def byte_letters() -> dict[str, int]:

@@ -23,7 +23,7 @@ UNKNOWN = "und"
 SAMPLE_CHARS = 40_000
 SAMPLE_DOCS = 200
 # Distinct words remembered by one Python worker, in characters.
-CACHE_CHARS = 3_000_000
+CACHE_CHARS = 2_000_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
