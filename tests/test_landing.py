@@ -56,7 +56,11 @@ def test_hot_day_is_split_across_tasks(spark, scratch):
         F.col("id"),
         F.when(F.col("id") % 10 == 0, F.lit(dt.datetime(2025, 1, 2)))
         .otherwise(F.lit(dt.datetime(2025, 1, 1))).cast("timestamp_ntz").alias("ts"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    known = spark.conf.get(size)
+    spark.conf.set(size, "16k")  # these few rows then count as large
     write_by_day(base, scratch, "ts")
+    spark.conf.set(size, known)
     hot = glob.glob(os.path.join(scratch, "year=2025", "month=1", "day=1", "*.parquet"))
     cold = glob.glob(os.path.join(scratch, "year=2025", "month=1", "day=2", "*.parquet"))
     assert len(hot) >= 4 and len(cold) >= 1

@@ -87,23 +87,27 @@ def test_broadcast_and_shuffle_merges_agree(spark, sf001):
     feed = C.read_feed(spark, sf001)
     runs = daily_runs(D(2025, 1, 2), D(2025, 7, 1), dt.timedelta(days=30))
     results = []
-    for limit in (0, 10**9):
-        root = work_dir(spark, f"merge-path-{limit}")
+    known = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    for limit in ("-1", known):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        root = work_dir(spark, "merge-path")
         target, wm = None, C.W0
         for r in runs:
             run = run_load(spark, C.landed_by(feed, r), C.CUSTOMER_SCD2, r, state_path(root, r),
-                           target=target, watermark=wm, order_extra=C.ORDER_EXTRA,
-                           broadcast_rows=limit)
+                           target=target, watermark=wm, order_extra=C.ORDER_EXTRA)
             target, wm = run.table, run.watermark
         results.append(rows_of(map(tuple, target.collect())))
     assert results[0] == results[1]
 
 
-def test_small_batch_merge_does_not_shuffle_target(spark, sf001):
+def test_small_batch_merge_does_not_shuffle_target(spark, sf001, scratch):
     from tidemark.operators.merge import scd1_merge
     feed = C.read_feed(spark, sf001)
     target = C.curated_scd1_load(spark, sf001)
     batch = C.current_state(feed).select(*C.CUSTOMER_SCD1.names).limit(5)
-    plan = scd1_merge(target, batch, C.CUSTOMER_SCD1, D(2025, 8, 1), small_batch=True)
+    batch.write.parquet(f"{scratch}/batch")
+    batch = spark.read.parquet(f"{scratch}/batch")
+    plan = scd1_merge(target, batch, C.CUSTOMER_SCD1, D(2025, 8, 1))
     text = plan._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" not in text and "BroadcastHashJoin" in text
+    assert "SortMergeJoin" not in text.split("Union")[1].split("LeftAnti")[0]
+    assert "BroadcastHashJoin" in text

@@ -21,10 +21,14 @@ LONDON = "Europe/London"
 
 
 def ts_lit(value: dt.datetime | str) -> Column:
-    """A ``timestamp_ntz`` literal."""
+    """A ``timestamp_ntz`` literal.
+
+    It is written as text, because a datetime value would first be shifted from this
+    machine's time zone to the session's.
+    """
     if isinstance(value, str):
         value = parse_ts(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def parse_ts(text: str) -> dt.datetime:

@@ -81,18 +81,20 @@ def incremental_filter(df: DataFrame, column: str, op: str, value, dtype: str =
     """
     if value is None:
         raise ValueError("an incremental load needs a stored watermark")
-    lit = value if isinstance(value, Column) else F.lit(value).cast(dtype)
+    if isinstance(value, dt.datetime):
+        value = ts_lit(value)
+    lit = (value if isinstance(value, Column) else F.lit(value)).cast(dtype)
     return df.where(compare(F.col(column), op, lit))
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """The newest row per key: order columns descending, NULLs last.
 
-    A NULL key forms one group of its own.  Remaining ties pick any row.
+    A NULL key forms one group of its own.  Remaining ties are broken by the rest of the
+    row, so the same rows give the same result in any order.
     """
     order_cols = [F.col(o).desc_nulls_last() if isinstance(o, str) else o for o in order]
-    if not order_cols:
-        order_cols = [F.lit(1)]
+    order_cols.append(row_hash(df.columns))
     w = Window.partitionBy(*keys).orderBy(*order_cols)
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
@@ -118,7 +120,17 @@ def key_hash(keys: Sequence[str], all_columns: Sequence[str]) -> Column:
 
 def surrogate_key(keys: Sequence[str], version_ts: Column | None = None) -> Column:
     """64-bit surrogate of the sorted keys, plus the version time for history."""
-    args = [F.col(k) for k in sorted(keys)]
+    return surrogate_of([F.col(k) for k in sorted(keys)], version_ts)
+
+
+def surrogate_of(keys: Sequence[Column], version_ts: Column | None = None) -> Column:
+    """64-bit surrogate of key values in a fixed order.
+
+    Hashing skips NULLs, so composite keys also hash where their NULLs are.
+    """
+    args = list(keys)
+    if len(args) > 1:
+        args += [k.isNull() for k in keys]
     if version_ts is not None:
         args.append(version_ts)
     return F.xxhash64(*args)

@@ -12,7 +12,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+
+from ..functions.timefn import ts_lit
+from ..sources.lake import read_state
 
 WATERMARKS = ("task string, watermark timestamp_ntz, run_time timestamp_ntz")
 RUN_LOG = (
@@ -39,10 +41,7 @@ class ControlStore:
             f"{self._path(name)}/{uuid.uuid4().hex}")
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self._path(name)}/*")
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+        return read_state(self.spark, f"{self._path(name)}/*", schema)
 
     def watermark(self, task: str, default: dt.datetime | None = None) -> dt.datetime | None:
         """The latest stored watermark of ``task``: saved directly or with a successful run."""
@@ -75,7 +74,7 @@ class ControlStore:
 
     def write_census(self, census: DataFrame, run_ts: dt.datetime) -> None:
         census.select("table_name", "changed_rows").withColumn(
-            "run_time", F.lit(run_ts).cast("timestamp_ntz")).write.parquet(
+            "run_time", ts_lit(run_ts)).write.parquet(
             f"{self._path('census')}/{uuid.uuid4().hex}")
 
     def census(self) -> DataFrame:

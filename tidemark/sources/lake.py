@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,8 +21,8 @@ from . import schemas
 
 def scan_table(spark: SparkSession, path_or_name: str, fmt: str = "parquet",
                schema=None) -> DataFrame:
-    """A lake table by path, or a catalog table by name when no path exists."""
-    if "/" not in path_or_name and "." in path_or_name and not os.path.exists(path_or_name):
+    """A lake table by path, or a catalog table by its dotted name."""
+    if "/" not in path_or_name and "." in path_or_name:
         return spark.table(path_or_name)
     reader = spark.read.format(fmt)
     if schema is not None:
@@ -37,6 +38,19 @@ def read_source(spark: SparkSession, data_dir: str, table: str,
     return scan_table(spark, path, schema=schema)
 
 
+def read_state(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table of run state, or an empty one where nothing has been written yet.
+
+    Any other failure to read is raised: taking it for "no state" would lose rows.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def landing_folder(database: str, schema: str | None, table: str) -> str:
     """``<db>_<schema>_<table>`` in lower case; a missing schema drops its part."""
     parts = [p for p in (database, schema, table) if p]
@@ -103,17 +117,14 @@ def append_batch(df: DataFrame, root: str, batch_ts: dt.datetime,
     return stamped
 
 
-def balanced_for_layout(df: DataFrame, cols, partitions: int | None = None) -> DataFrame:
+def balanced_for_layout(df: DataFrame, cols) -> DataFrame:
     """Spread rows over tasks for a partitioned write without skew.
 
-    Range partitioning on the folder columns plus a row hash keeps each task
-    to a contiguous run of folder values (few files per folder), while a hot
-    value, such as one day holding a large share of the rows, is split across
-    several tasks instead of landing in one.
+    Rows of a folder go to one task, so it gets few files; adaptive execution then splits
+    tasks that are too large, such as one for a day with a large share of the rows, and
+    joins small ones, so their number follows the size of the data.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *[F.col(c) for c in cols],
-                                 F.xxhash64(*[F.col(c) for c in df.columns]))
+    return df.hint("rebalance", *cols)
 
 
 def write_by_day(df: DataFrame, root: str, ts_col: str) -> None:
@@ -142,10 +153,9 @@ def write_by_batch(df: DataFrame, root: str, batch_col: str) -> None:
 def write_compacted(df: DataFrame, path: str, files: int = 1) -> None:
     """Write a batch as ``files`` files instead of one per task.
 
-    ``coalesce`` merges partitions without a shuffle; it suits one landed batch,
-    whose size is bounded by the landing interval.
+    The rows are shuffled into the files, so that reading and filtering stay parallel.
     """
-    df.coalesce(files).write.parquet(path)
+    df.repartition(files).write.parquet(path)
 
 
 def write_table(df: DataFrame, path: str, columns: list[str] | None = None) -> DataFrame:

@@ -18,8 +18,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.timefn import ts_lit
 from ..plans.loads import run_load
 from ..plans.serving import latest_change, run_sync
+from ..sources.lake import read_state
 from ..spec import LoadSpec
 
 COMMITS = ("batch_id bigint, path string, watermark timestamp_ntz, run_time timestamp_ntz")
@@ -37,10 +39,7 @@ class BatchVersions:
         return f"{self.root}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
 
     def _commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(COMMITS).parquet(f"{self.root}/_commits")
-        except Exception:
-            return self.spark.createDataFrame([], COMMITS)
+        return read_state(self.spark, f"{self.root}/_commits", COMMITS)
 
     def latest_before(self, batch_id: int | None = None):
         """``(path, watermark, run_time)`` of the latest commit before ``batch_id``."""
@@ -138,7 +137,7 @@ def stream_sync(spark: SparkSession, landing_root: str, schema: str, columns: li
             return
         target = (spark.read.parquet(prev_path) if prev_path
                   else spark.createDataFrame([], empty_schema))
-        changes = batch if wm is None else batch.where(F.col("sinkmodifiedon") > F.lit(wm))
+        changes = batch if wm is None else batch.where(F.col("sinkmodifiedon") > ts_lit(wm))
         deduped = latest_change(changes).select(*columns)
         root = versions.path(batch_id)
         _, new_wm, path = run_sync(spark, target, deduped, root, run_ts, table, wm)
