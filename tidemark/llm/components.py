@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import work_dir
+
 
 def _star(edges: DataFrame, larger_only: bool) -> DataFrame:
     """Link each node's neighbours to the smallest node among them and itself.
@@ -29,19 +31,28 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """``(node, component)`` for every node of ``edges``; a component is its smallest node.
 
     The two stars alternate until the edges no longer change, which takes a number of
-    rounds logarithmic in the longest path.  Each round's edges are checkpointed; only
-    counts and sums reach this process.
+    rounds logarithmic in the longest path.  Each round's edges are written to the shared
+    folder, so the next one joins tables of known size; only counts and sums reach this
+    process.
     """
-    edges = (edges.select(F.col(left).alias("u"), F.col(right).alias("v"))
-             .where("u <> v").distinct().checkpoint())
+    folder = work_dir(edges.sparkSession, "components")
+    edges = _written(edges.select(F.col(left).alias("u"), F.col(right).alias("v"))
+                     .where("u <> v").distinct(), f"{folder}/0")
     # Equal counts and checksums of two rounds mean that every edge points at its root.
-    state, before = _summary(edges), None
+    state, before, turn = _summary(edges), None, 0
     while state != before and state[0]:
-        edges = _star(_star(edges, True).distinct(), False).distinct().checkpoint()
+        turn += 1
+        edges = _written(_star(_star(edges, True).distinct(), False).distinct(),
+                         f"{folder}/{turn}")
         state, before = _summary(edges), state
     children = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return children.union(edges.select(F.col("v"), F.col("v"))).distinct()
 
 
+def _written(table: DataFrame, path: str) -> DataFrame:
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def _summary(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
