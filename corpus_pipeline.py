@@ -29,7 +29,9 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     """Set ``lang`` to the language of the text; texts without any letter go."""
     prepare_workers(spark)
     model = language.learn_languages(docs)
-    found = docs.withColumn("_found", language.detect_language(model, "text"))
+    # Declared so, the filter uses the result instead of parsing every text once more.
+    detect = language.language_detector(model).asNondeterministic()
+    found = docs.withColumn("_found", detect("text"))
     return (found.where(F.col("_found.lang") != language.UNKNOWN)
             .withColumn("lang", F.col("_found.lang")).drop("_found"))
 
@@ -65,11 +67,11 @@ def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """Token ids of every text, and whether decoding them gives back the text exactly."""
     prepare_workers(spark)
     coder = bpe.load_bpe(spark, tokenizer_path(BYTE_TOKENIZER))
-    encoded = docs.withColumn("token_ids", bpe.encode_text(coder, "text"))
-    return encoded.select("doc_id", "lang", "source", "token_ids",
-                          (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-                          (bpe.decode_ids(coder, "token_ids") == F.coalesce("text", F.lit("")))
-                          .alias("exact"))
+    trip = docs.withColumn("_trip", bpe.round_trip(coder, "text"))
+    ids = F.col("_trip.ids")
+    return trip.select("doc_id", "lang", "source", ids.alias("token_ids"),
+                       (F.octet_length(ids) / 4).cast("long").alias("n_tokens"),
+                       (F.col("_trip.decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
 
 
 STAGES = [

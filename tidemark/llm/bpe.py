@@ -146,3 +146,21 @@ def decode_ids(bpe: ByteBpe, ids: Column | str) -> Column:
             yield pd.Series([shared.value.decode(v) for v in values], dtype=object)
 
     return decode(ids)
+
+
+def round_trip(bpe: ByteBpe, text: Column | str) -> Column:
+    """A struct of each text's token ids, ``ids``, and the text ``decoded`` from them.
+
+    Both steps run in one Python worker, so the vocabulary is held once.
+    """
+    shared = SparkSession.active().sparkContext.broadcast(bpe)
+
+    @F.pandas_udf("ids binary, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        coder = shared.value
+        for texts in batches:
+            ids = [coder.encode(t) for t in texts]
+            yield pd.DataFrame({"ids": ids, "decoded": [coder.decode(i) for i in ids]},
+                               dtype=object)
+
+    return both(text)

@@ -151,8 +151,8 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     return LanguageModel({k: f" {' '.join(v)} " for k, v in samples.items() if v})
 
 
-def detect_language(model: LanguageModel, text: Column | str) -> Column:
-    """A struct ``(lang, score)`` for each text.
+def language_detector(model: LanguageModel):
+    """A function of a text column that gives a struct ``(lang, score)`` for each text.
 
     NULL, empty and letterless texts are ``und`` with score 0; equal costs go to the
     language that sorts first.
@@ -165,7 +165,12 @@ def detect_language(model: LanguageModel, text: Column | str) -> Column:
         for texts in batches:
             yield pd.DataFrame([known.detect(t) for t in texts], columns=["lang", "score"])
 
-    return detect(text)
+    return detect
+
+
+def detect_language(model: LanguageModel, text: Column | str) -> Column:
+    """The language and score of each text, as ``language_detector`` gives them."""
+    return language_detector(model)(text)
 
 
 def in_training_fold(doc_id: Column) -> Column:

@@ -52,8 +52,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document, encoded and decoded again."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     coder = bpe.load_bpe(spark, tokenizer_path(BYTE_TOKENIZER))
-    encoded = docs.select("doc_id", bpe.encode_text(coder, "text").alias("ids"))
-    decoded = encoded.withColumn("decoded", bpe.decode_ids(coder, "ids"))
+    decoded = docs.select("doc_id", bpe.round_trip(coder, "text").alias("trip")).select(
+        "doc_id", "trip.*")
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
