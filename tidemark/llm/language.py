@@ -132,10 +132,12 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where(
         "lang IS NOT NULL AND text IS NOT NULL").withColumn("hash", F.xxhash64("text"))
     # Only hashes are ranked; the texts behind the few that win are read in a second pass.
-    lowest = Window.partitionBy("lang").orderBy("hash")
-    chosen = (rows.select("lang", "hash").distinct()
-              .withColumn("turn", F.row_number().over(lowest)).where(F.col("turn") <= sample_docs)
-              .drop("turn"))
+    # Ranking within parts of a language first leaves few of them for the task of the whole.
+    chosen = rows.select("lang", "hash", F.pmod("hash", F.lit(16)).alias("part")).distinct()
+    for group in (["lang", "part"], ["lang"]):
+        turn = F.row_number().over(Window.partitionBy(*group).orderBy("hash"))
+        chosen = chosen.withColumn("turn", turn).where(F.col("turn") <= sample_docs)
+    chosen = chosen.select("lang", "hash")
     words = F.expr(r"array_distinct(regexp_extract_all(lower(text), '\\p{L}+', 0))")
     sample = (rows.join(F.broadcast(chosen), ["lang", "hash"])
               .select("lang", "hash", F.slice(words, 1, sample_chars // 8).alias("words"))
