@@ -1,4 +1,5 @@
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -111,3 +112,19 @@ def test_small_batch_merge_does_not_shuffle_target(spark, sf001, scratch):
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in text.split("Union")[1].split("LeftAnti")[0]
     assert "BroadcastHashJoin" in text
+
+
+def test_current_view_and_groups_follow_the_history(spark, sf001):
+    history = C.customer_history(spark, sf001).select(
+        "id", "custgroup", "validfromdate", "validtodate", "validflag", "opened_at").collect()
+    current = C.scd2_current_view(spark, sf001).collect()
+    assert {(r.id, r.opened_at) for r in current} == {
+        (r.id, r.opened_at) for r in history if r.validflag}
+    assert len(current) == len({r.id for r in history})
+    for r in current:
+        assert r.opened_at <= r.etllastmodifiedtimestamp
+        assert r.validfromdate in (D(1900, 1, 1), r.opened_at)
+    expected = Counter((t, r.custgroup) for t in C.GROUP_DATES for r in history
+                       if r.validfromdate <= t <= r.validtodate)
+    groups = C.customer_groups_over_time(spark, sf001).collect()
+    assert {(r.as_of, r.custgroup): r.customers for r in groups} == expected

@@ -250,6 +250,38 @@ def scd2_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
                       "validflag", "etllastmodifiedtimestamp")
 
 
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of the daily runs, with every tie between feed rows decided.
+
+    Of the rows of one id that share change and landing time, the greatest in the order of
+    the feed's columns counts, with NULL lowest.
+    """
+    from .history import daily_runs, replay_history
+    feed = read_feed(spark, data_dir)
+    tied = ["id", "sinkmodifiedon", "landed_at"]
+    rest = F.struct(*[c for c in feed.columns if c not in tied])
+    rows = feed.groupBy(*tied).agg(F.max(rest).alias("rest")).select(*tied, "rest.*")
+    return replay_history(rows, CUSTOMER_SCD2, daily_runs(REPLAY_FIRST, REPLAY_LAST), W0)
+
+
+def scd2_current_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of every customer, and the run that opened it."""
+    return customer_history(spark, data_dir).where("validflag = 1").select(
+        "id", *SCD1_COLUMNS, "validfromdate", "opened_at", "etllastmodifiedtimestamp")
+
+
+# Month starts at which the customer groups are counted.
+GROUP_DATES = [D(2025, month, 1) for month in range(2, 8)]
+
+
+def customer_groups_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per customer group as of each month start, read from the history."""
+    dates = F.filter(F.array(*map(ts_lit, GROUP_DATES)),
+                     lambda t: t.between(F.col("validfromdate"), F.col("validtodate")))
+    held = customer_history(spark, data_dir).select(F.explode(dates).alias("as_of"), "custgroup")
+    return held.groupBy("as_of", "custgroup").agg(F.count("*").alias("customers"))
+
+
 def landing_load(spark: SparkSession, landing_root: str, name: str = "landing_load"):
     """The type-1 two-run load over a landing folder of snapshot files.
 

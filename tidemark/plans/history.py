@@ -41,7 +41,10 @@ def daily_runs(first: dt.datetime, last: dt.datetime, step: dt.timedelta = dt.ti
 
 def replay_history(feed: DataFrame, spec: LoadSpec, runs: list[dt.datetime],
                    first_watermark: dt.datetime, landed_col: str = "landed_at") -> DataFrame:
-    """The type-2 table left by running ``spec`` at each time of ``runs``."""
+    """The type-2 table left by running ``spec`` at each time of ``runs``.
+
+    ``opened_at`` is the run that inserted each version.
+    """
     spark = feed.sparkSession
     inc, keys = spec.incremental_column, spec.keys
     runs = sorted(runs)
@@ -96,5 +99,6 @@ def replay_history(feed: DataFrame, spec: LoadSpec, runs: list[dt.datetime],
         F.greatest(F.col("run_ts"), F.coalesce(closed_at, F.col("run_ts")),
                    F.when(F.col("__last_t1") > F.col("run_ts"), F.col("__last_t1"))
                    .otherwise(F.col("run_ts"))).alias(AUDIT),
+        F.col("run_ts").alias("opened_at"),
     )
     return out
