@@ -1,7 +1,9 @@
+import datetime as dt
+
 import pytest
 
 from tidemark.operators.cdc import apply_tombstones, guarded_merge, purge_deleted, sync_serving
-from tidemark.operators.quality import reconcile
+from tidemark.operators.quality import column_drift, reconcile
 
 # made-up rows for the hand-worked tombstone case
 SCHEMA = "id string, recid bigint, isdelete tinyint, amount int"
@@ -42,6 +44,15 @@ def test_reconcile_statuses(spark):
                    ("5", "extra", None)]
 
 
+def test_column_drift_lists_each_differing_value(spark):
+    cols = "id string, a string, at timestamp_ntz"
+    noon = dt.datetime(2025, 1, 1, 12)
+    old = spark.createDataFrame([("1", "x", noon), ("2", None, None), ("3", "z", noon)], cols)
+    new = spark.createDataFrame([("1", "X", noon), ("2", None, noon), ("4", "z", noon)], cols)
+    assert _rows(column_drift(old, new, "id", ["a", "at"])) == [
+        ("1", "a", "x", "X"), ("2", "at", None, "2025-01-01 12:00:00.000000")]
+
+
 def test_bulk_reload_matches_oracle(spark, sf01):
     from tidemark.plans import serving
     from .oracle import assert_same, duck

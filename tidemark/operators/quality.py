@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .prepare import any_differs
@@ -41,3 +41,24 @@ def rows_of_exceptions(source: DataFrame, target: DataFrame) -> DataFrame:
     a = source.exceptAll(target).withColumn("status", F.lit("missing"))
     b = target.exceptAll(source).withColumn("status", F.lit("extra"))
     return a.unionByName(b)
+
+
+def value_text(table: DataFrame, name: str) -> Column:
+    """A column as text; times keep all six places of their seconds."""
+    if table.schema[name].dataType.typeName().startswith("timestamp"):
+        return F.date_format(name, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return F.col(name).cast("string")
+
+
+def column_drift(left: DataFrame, right: DataFrame, key: str, columns: Sequence[str],
+                 names: Sequence[str] = ("left_value", "right_value")) -> DataFrame:
+    """One row per differing column of each key that both tables hold, with both values.
+
+    NULL equals only NULL.
+    """
+    a, b = [t.select(key, F.struct(*[value_text(t, c).alias(c) for c in columns]).alias(side))
+            for t, side in ((left, "a"), (right, "b"))]
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col("a")[c].alias(names[0]),
+                               F.col("b")[c].alias(names[1])) for c in columns])
+    differing = F.filter(pairs, lambda p: ~p[names[0]].eqNullSafe(p[names[1]]))
+    return a.join(b, key).select(key, F.inline(differing))
