@@ -1,4 +1,9 @@
+import datetime as dt
+
+import duckdb
+
 from tidemark.plans import jobs
+from tidemark.spec import LoadSpec
 
 
 def test_end_to_end_load(spark, sf01):
@@ -17,3 +22,51 @@ def test_curated_to_serving_run(spark, sf01):
     assert (10, "created") in actions
     assert (9, "bulk_loaded") in actions and (9, "synced") in actions
     assert all(s == "success" for *_, s in rows)
+
+
+def test_end_to_end_load_continues_from_its_state(spark, sf01, scratch):
+    first, second = ({r.task_id: r for r in jobs.end_to_end_load(
+        spark, sf01, run_ts, state=scratch).collect()}
+        for run_ts in (dt.datetime(2025, 7, 1), dt.datetime(2025, 7, 2)))
+    inclusive = {p.task_id: p.spec.incremental_operator == ">=" for p in jobs.task_plans(
+        spark, sf01, 1)}
+    for task, row in second.items():
+        assert row.previous_watermark == first[task].new_watermark or row.action == "full"
+        if row.action != "full":
+            # Nothing is newer than the stored watermark; ">=" reads the rows at it once more.
+            assert first[task].source_rows > row.source_rows and row.inserted == 0
+            assert row.source_rows == 0 or inclusive[task]
+
+
+def test_continued_job_load_matches_single_steps(spark, sf01):
+    """Every count again, from plain SQL over the source tables run by run."""
+    got = {(r.run_time, r.task_id): tuple(r)[2:] for r in jobs.continued_job_load(
+        spark, sf01).collect()}
+    expected = {}
+    for p in jobs.task_plans(spark, sf01, 1):
+        keys = ", ".join(c.source_name for c in p.spec.columns if c.key)
+        watermark, held = p.watermark, set()
+        for run_ts in jobs.JOB_RUNS:
+            table = f"'{sf01}/{p.table}.parquet'"
+            arrived = (f"landed_at <= '{run_ts}'" if p.table == "custtable_feed" else
+                       f"(sinkmodifiedon IS NULL OR sinkmodifiedon <= '{run_ts}')")
+            passes = ("true" if p.mode == "full" else
+                      f"sinkmodifiedon {p.spec.incremental_operator} '{watermark}'")
+            rows = duckdb.sql(f"SELECT sinkmodifiedon, {keys} FROM {table} "
+                              f"WHERE {arrived} AND {passes}").fetchall()
+            read = {r[1:] for r in rows if any(k is not None for k in r[1:])}
+            new = read - held
+            held = read if p.mode == "full" else held | read
+            watermark = max([watermark or dt.datetime.min, *(r[0] for r in rows if r[0])])
+            expected[run_ts, p.task_id] = (len(rows), len(new), len(held), "success")
+    assert got == expected
+
+
+def test_order_column_follows_its_new_name():
+    mapping = {"isactive": 1, "target_column_dtype": "int", "is_primary": 0, "is_scd1": 1,
+               "is_scd2": 0, "is_nullable": 1}
+    spec = LoadSpec.from_rows(
+        {"task_id": 1, "partition_orderby_column": "ChangedOn"},
+        [mapping | {"mapping_id": 1, "source_column_name": "changedon",
+                    "target_column_name": "changed_at"}])
+    assert spec.order_by == ("changed_at",)

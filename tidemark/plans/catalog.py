@@ -189,8 +189,8 @@ def change_census(spark: SparkSession, data_dir: str, run_ts: dt.datetime = D(20
 INITIAL_WATERMARK_TEXT = "1900-01-01"
 
 
-def stale_tables(spark: SparkSession, data_dir: str, since: dt.datetime = CENSUS_SINCE
-                 ) -> DataFrame:
+def stale_tables(spark: SparkSession, data_dir: str, since: dt.datetime = CENSUS_SINCE,
+                 counts: DataFrame | None = None) -> DataFrame:
     """Tasks that must run now, one row per reason: changed, not_created,
     initial_watermark."""
     objects = F.broadcast(_objects(spark, data_dir))
@@ -201,7 +201,7 @@ def stale_tables(spark: SparkSession, data_dir: str, since: dt.datetime = CENSUS
     t = (active_tasks(_tasks(spark, data_dir)).join(src, "sourceobjectid")
          .where(F.col("table_name").isin(REPLICATED_TABLES))
          .join(tgt, "targetobjectid", "left"))
-    counts = census(spark, data_dir, since)
+    counts = census(spark, data_dir, since) if counts is None else counts
     j = t.join(F.broadcast(counts), "table_name", "left")
     reasons = F.array(
         F.when(F.col("changed_rows") > 0, F.lit("changed")),

@@ -20,7 +20,7 @@ WATERMARKS = ("task string, watermark timestamp_ntz, run_time timestamp_ntz")
 RUN_LOG = (
     "task string, lineage_id string, run_time timestamp_ntz, status string, "
     "source_rows bigint, batch_rows bigint, inserted bigint, updated bigint, "
-    "unchanged bigint, purged bigint, error string, watermark timestamp_ntz")
+    "unchanged bigint, purged bigint, error string, watermark timestamp_ntz, path string")
 CENSUS = ("table_name string, changed_rows bigint, run_time timestamp_ntz")
 
 
@@ -58,13 +58,20 @@ class ControlStore:
 
     def log(self, task: str, lineage_id: str, run_ts: dt.datetime, status: str,
             metrics: dict | None = None, error: str | None = None,
-            watermark: dt.datetime | None = None) -> None:
-        """Append one run-log row; a successful run may carry its new watermark."""
+            watermark: dt.datetime | None = None, path: str | None = None) -> None:
+        """Append one run-log row; a successful run may carry its new watermark and the
+        folder it wrote, so that both become valid together."""
         m = metrics or {}
         self._append("run_log", RUN_LOG, [(
             task, lineage_id, run_ts, status, m.get("source_rows"), m.get("batch_rows"),
             m.get("inserted"), m.get("updated"), m.get("unchanged"), m.get("purged"), error,
-            watermark)])
+            watermark, path)])
+
+    def table_paths(self, task: str) -> list[str]:
+        """The folders that successful runs of ``task`` wrote, oldest first."""
+        runs = self.run_log().where((F.col("task") == task) & (F.col("status") == "success")
+                                    & F.col("path").isNotNull())
+        return [r["path"] for r in runs.orderBy("run_time", "watermark").select("path").collect()]
 
     def run_log(self) -> DataFrame:
         return self._read("run_log", RUN_LOG)

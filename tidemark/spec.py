@@ -129,8 +129,10 @@ class LoadSpec:
                 key=m["is_primary"] == 1, scd1=m["is_scd1"] == 1, scd2=m["is_scd2"] == 1,
                 nullable=m["is_nullable"] != 0,
             ))
-        order = task.get("partition_orderby_column")
-        order_by = (order.strip().lower(),) if order else ()
+        # The definition names a source column; rows are ordered after columns are renamed.
+        order = (task.get("partition_orderby_column") or "").strip().lower()
+        renamed = [c.target for c in cols if c.source_name.lower() == order]
+        order_by = tuple(renamed[:1]) or ((order,) if order else ())
         return LoadSpec(
             columns=tuple(cols), order_by=order_by,
             incremental_column=(task.get("incremental_column") or None),
