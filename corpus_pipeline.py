@@ -26,9 +26,14 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Set ``lang`` to the language of the text; texts without any letter go."""
+    """Set ``lang`` to the language of the text; texts without any letter go.
+
+    Where no document has a label to learn from, ``lang`` stays as it is.
+    """
     prepare_workers(spark)
     model = language.learn_languages(docs)
+    if not model.samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     # Declared so, the filter uses the result instead of parsing every text once more.
     detect = language.language_detector(model).asNondeterministic()
     found = docs.withColumn("_found", detect("text"))

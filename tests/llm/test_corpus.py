@@ -112,3 +112,10 @@ def test_pipeline_on_odd_rows(spark, sf001, scratch):
     empty = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, scratch).count() == 0
+
+
+def test_documents_without_language_labels_stay(spark, sf001):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 34", None), (3, None, None)],
+                                 "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_languages(spark, docs, sf001).collect()
+    assert [tuple(r) for r in kept] == [(1, "some words", None)]
