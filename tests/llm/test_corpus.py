@@ -56,6 +56,19 @@ def test_contained_items_equal_plain_search(spark):
         (1, 1), (1, 2), (2, 1), (4, 3), (None, 2)}
 
 
+def test_texts_that_share_an_id_are_compared_each_on_its_own(spark):
+    words = [f"w{i}" for i in range(60)]
+    first, second = " ".join(words[:20]), " ".join(words[30:50])
+    items = [(1, first), (1, second), (None, first), (None, second)]
+    docs = [(1, first), (2, " ".join(words[:12])), (2, " ".join(words[8:20])), (None, second)]
+    found = decontaminate.find_contained(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame(items, "item_id long, text string"))
+    # The two halves that share id 2 hold the item only together.
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [(d, i, 1.0) for d in (1, None) for i in (1, None)], key=str)
+
+
 def test_transfers_move_the_fewest_bytes():
     plan = sharding.plan_transfers({0: 100, 1: 20, 5: 30}, {0: 50, 1: 50, 2: 50})
     assert sum(plan.values()) == 150 and plan[0, 0] == 50 and plan[1, 1] == 20

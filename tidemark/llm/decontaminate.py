@@ -52,15 +52,15 @@ def small(table: DataFrame, rows: int) -> DataFrame:
 def sketch_items(shingles: DataFrame, containment: float) -> DataFrame:
     """The lowest-hashed shingles of each item, as many as its size class needs.
 
-    ``shingles`` has distinct ``(item_id, shingle, item_size)``.  Class c holds items of up
+    ``shingles`` has distinct ``(item_id, item_hash, shingle, item_size)``.  Class c holds items of up
     to 2^c shingles.  Of an item with n shingles a match may lack at most
     (1 - containment) * n, so one more than its class allows always leaves a hit.
     """
     size_class = F.ceil(F.log2(F.col("item_size")))
     need = F.floor(F.pow(F.lit(2.0), size_class) * (1 - containment) + 1e-9) + 1
-    lowest = F.row_number().over(Window.partitionBy("item_id").orderBy("shingle"))
+    lowest = F.row_number().over(Window.partitionBy("item_id", "item_hash").orderBy("shingle"))
     return (shingles.withColumn("turn", lowest).where(F.col("turn") <= need)
-            .select("item_id", "shingle"))
+            .select("item_id", "item_hash", "shingle"))
 
 
 def find_contained(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id",
@@ -70,28 +70,30 @@ def find_contained(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id",
     """``(doc_id, item_id, containment)`` for every item that a document contains.
 
     Containment is the share of the item's distinct shingles that occur in the document.
-    Items without words are contained in nothing.  Repeated documents or items give one row
-    with the highest share; rows without an id are matched like any other.
+    Items without words are contained in nothing.  Texts that share an id, or have none, are
+    compared each on its own; their ids get one row with the highest share.
     """
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    items = items.select(F.col(item_id).alias("item_id"), F.col(text).alias("text"))
-    per_item = shingle_rows(items, ["item_id"], "text", words_per_shingle).distinct()
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("doc_hash"),
+                       F.col(text).alias("text"))
+    items = items.select(F.col(item_id).alias("item_id"), F.xxhash64(text).alias("item_hash"),
+                         F.col(text).alias("text"))
+    one_doc, one_item = ["doc_id", "doc_hash"], ["item_id", "item_hash"]
+    per_item = shingle_rows(items, one_item, "text", words_per_shingle).distinct()
     wanted = per_item.withColumn(
-        "item_size", F.count("*").over(Window.partitionBy("item_id"))).checkpoint()
+        "item_size", F.count("*").over(Window.partitionBy(*one_item))).checkpoint()
     n_wanted = wanted.count()
 
     # Candidates: documents that hold a shingle of some sketch.
     sketch = small(sketch_items(wanted, containment).select("shingle").distinct(), n_wanted)
-    hits = (shingle_rows(docs, ["doc_id"], "text", words_per_shingle)
-            .join(sketch, "shingle", "left_semi").select("doc_id").distinct().checkpoint())
+    hits = (shingle_rows(docs, one_doc, "text", words_per_shingle)
+            .join(sketch, "shingle", "left_semi").select("doc_hash").distinct().checkpoint())
 
     # Verification: all shingles of the candidates against all shingles of the items.
-    suspects = docs.join(small(hits.withColumnRenamed("doc_id", "hit"), hits.count()),
-                         F.col("doc_id").eqNullSafe(F.col("hit")), "left_semi")
-    found = (shingle_rows(suspects, ["doc_id"], "text", words_per_shingle)
+    suspects = docs.join(small(hits, hits.count()), "doc_hash", "left_semi")
+    found = (shingle_rows(suspects, one_doc, "text", words_per_shingle)
              .join(small(wanted, n_wanted), "shingle")
-             .groupBy("doc_id", "item_id", "item_size")
+             .groupBy(*one_doc, *one_item, "item_size")
              .agg(F.count_distinct("shingle").alias("shared")))
     return (found.withColumn("containment", F.col("shared") / F.col("item_size"))
             .where(F.col("containment") >= containment)
-            .select("doc_id", "item_id", "containment"))
+            .groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment")))
