@@ -140,6 +140,21 @@ def test_article_text_of_pages(spark):
     assert [found[i] for i in (5, 6, 7)] == ["", "", "plain words"]
 
 
+def _page_texts(spark, pages):
+    rows = spark.createDataFrame([(i, "http://a.example/x", p) for i, p in enumerate(pages)],
+                                 "page_id long, url string, html string")
+    return [r["text"] for r in wrappers.extract_main_text(rows).orderBy("page_id").collect()]
+
+
+def test_title_and_lead_outside_the_text_element_stay(spark):
+    page = ("<body><div id=content><h1>Title {0}</h1><div class=lead>Lead {0}</div><div class=text>"
+            "<p>{1}</p><ul><li>{1} a<li>{1} b</ul></div></div>")
+    bodies = [f"body{i} " * 30 for i in range(4)]
+    assert _page_texts(spark, [page.format(i, b) for i, b in enumerate(bodies)]) == [
+        f"Title {i}\nLead {i}\n{b.strip()}\n{b}a\n{b}b".replace("  ", " ")
+        for i, b in enumerate(bodies)]
+
+
 def test_wrappers_have_optional_and_repeated_groups():
     wrapper, main = wrappers.infer_wrapper(
         ["<body><article><p>a</p></article>", "<body><article><h1>x</h1><p>b</p><p>c</p></article>"])

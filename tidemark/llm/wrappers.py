@@ -1,9 +1,10 @@
-"""Main text of web pages through wrappers inferred per host.
+"""Main text of web pages through wrappers inferred per template.
 
-Pages of one host share a template.  A few of them are aligned one after another into a
-regular expression without alternatives: what differs becomes a text slot, what comes again
-a repeated group, and what only some pages have an optional group.  The slots show where in
-the template the article lies; every page of the host is then read from there.
+Pages of one host that have their text in the same place share a template.  Some pages of each
+template are aligned one after another into a regular expression without alternatives: texts
+become slots, what comes again a repeated group, and what only some pages have an optional
+group.  A slot knows the texts that every aligned page has there.  Those that no page of the
+template lacks belong to the template; the article is what else a page has in its slots.
 """
 
 from __future__ import annotations
@@ -20,10 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Pages of each host that its wrapper is inferred from.
+# Pages of each template that are aligned; what they have in common is checked on all others.
 SAMPLE_PAGES = 6
+# Two pages may share a passage by chance; from this many on, it belongs to the template.
+LEAST_PAGES = 3
 # Up to this many wrappers are sent to every executor; more are joined by shuffle.
-BROADCAST_HOSTS = 50_000
+BROADCAST_WRAPPERS = 50_000
 
 _RAW = "script|style|noscript|template|textarea|title|svg|iframe|select|button"
 _TOKEN = re.compile(
@@ -36,6 +39,9 @@ _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i im
                     "mark q s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements that hold one block of text each; a new block ends an open one.
 _BLOCK = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th".split())
+# Elements that arrange text within an article, but do not hold a whole one.
+_FLOW = _BLOCK | frozenset("ul ol dl table blockquote pre figure details".split())
+_ARTICLE = frozenset(("article", "main"))
 _ASIDE = frozenset("head nav footer aside form menu dialog".split())
 # Words in a class, id or role that mark what is not part of the article.
 _ASIDE_LABELS = frozenset(
@@ -51,8 +57,8 @@ class Piece:
 
     sign: str                       # equal signs align
     path: tuple[str, ...] = ()      # the elements around a text
-    text: str | None = None         # None for a slot, whose text differs between pages
-    size: float = 0                 # characters of text
+    text: str = ""
+    common: frozenset[tuple[str, str]] = frozenset()  # paths and texts that all pages have here
     items: tuple[Piece, ...] = field(default=())
 
 
@@ -64,7 +70,7 @@ def read_page(html: str) -> Iterator[Piece]:
     def text(part: str) -> Iterator[Piece]:
         if part and not (stack and stack[-1][2]):
             path = tuple(name for tag, name, _ in stack if tag not in _INLINE)
-            yield Piece("#", path, part, len(part))
+            yield Piece("#", path, part)
 
     for token in _TOKEN.finditer(html):
         yield from text(html[at:token.start()])
@@ -83,7 +89,7 @@ def read_page(html: str) -> Iterator[Piece]:
             labels = [w for m in _LABEL.finditer(attributes)
                       for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()) if w]
             inside = bool(stack) and stack[-1][2]
-            in_article = any(t in ("article", "main") for t, _, _ in stack)
+            in_article = any(t in _ARTICLE for t, _, _ in stack)
             aside = (inside or tag in _ASIDE or not _ASIDE_LABELS.isdisjoint(labels)
                      or not in_article and (tag == "header" or "header" in labels)
                      ) and tag not in ("html", "body")
@@ -92,27 +98,60 @@ def read_page(html: str) -> Iterator[Piece]:
     yield from text(html[at:])
 
 
-def blocks(html: str, main: tuple[str, ...]) -> list[str]:
-    """Texts of the blocks below ``main``, or of the whole page if it has no such place."""
-    found: list[tuple[bool, str]] = []
+def read_blocks(html: str) -> list[Piece]:
+    """The page without inline tags, each block's text as one piece."""
+    found: list[Piece] = []
     parts: list[str] = []
-    inside = False
+    path: tuple[str, ...] = ()
     for piece in [*read_page(html), Piece("<end>")]:
         if piece.sign == "#":
             parts.append(piece.text)
-            inside = piece.path[:len(main)] == main
+            path = piece.path
         elif piece.sign.strip("</>") not in _INLINE:
-            found.append((inside, " ".join(entities.unescape("".join(parts)).split())))
+            text = " ".join(entities.unescape("".join(parts)).split())
+            if text:
+                found.append(Piece("#", path, text, frozenset([("/".join(path), text)])))
             parts = []
+            found.append(piece)
         elif piece.sign == "<br>":
             parts.append(" ")
-    found = [(where, text) for where, text in found if text]
-    return [t for where, t in found if where] or [t for _, t in found]
+    return found[:-1]
+
+
+def main_place(pieces: list[Piece]) -> tuple[str, ...]:
+    """The path of the article element, or else of the element, with the most text.
+
+    Lists, tables and the like count for the element around them.
+    """
+    weight = Counter()
+    for piece in pieces:
+        if piece.sign == "#":
+            tags = [name.split(".")[0] for name in piece.path]
+            end = next((i + (t in _ARTICLE) for i, t in enumerate(tags)
+                        if t in _ARTICLE or t in _FLOW), len(tags))
+            weight[piece.path[:end]] += len(piece.text)
+    return max(weight, key=lambda k: (weight[k], k), default=())
+
+
+def article_blocks(html: str) -> tuple[str, list[tuple[str, str]]]:
+    """The page's main place, and path and text of each block that may be of the article.
+
+    These are the blocks of the article element if the main place is one.  Otherwise title,
+    lead and body may lie in different elements, so they are all blocks outside asides.
+    """
+    pieces = read_blocks(html)
+    place = main_place(pieces)
+    within = place if place and place[-1].split(".")[0] in _ARTICLE else ()
+    return "/".join(place), [("/".join(p.path), p.text) for p in pieces
+                             if p.sign == "#" and p.path[:len(within)] == within]
+
+
+def _repeat(a: Piece, b: Piece) -> Piece:
+    return replace(a, common=a.common | b.common, items=tuple(map(_repeat, a.items, b.items)))
 
 
 def _merge(a: Piece, b: Piece) -> Piece:
-    return replace(a, text=a.text if a.text == b.text else None, size=(a.size + b.size) / 2,
-                   items=tuple(map(_merge, a.items, b.items)))
+    return replace(a, common=a.common & b.common, items=tuple(map(_merge, a.items, b.items)))
 
 
 def _group(items: list[Piece], mark: str) -> Piece:
@@ -128,7 +167,7 @@ def fold_repeats(pieces: list[Piece]) -> list[Piece]:
         while at < len(pieces):
             run, end = pieces[at:at + width], at + width
             while len(run) == width and signs[end:end + width] == signs[at:at + width]:
-                run = list(map(_merge, run, pieces[end:end + width]))
+                run = list(map(_repeat, run, pieces[end:end + width]))
                 end += width
             repeated = end > at + width
             out.append(_group(run, "+") if repeated else pieces[at])
@@ -164,30 +203,19 @@ def _slots(pieces) -> Iterator[Piece]:
         yield from _slots(piece.items)
 
 
-def infer_wrapper(pages: list[str]) -> tuple[str, tuple[str, ...]]:
-    """The wrapper of some pages of one host, and the path of the element with the article.
-
-    From the page's root, the path follows the element that holds at least half of the text
-    in slots, down to the first article element or the last one that holds blocks.
-    """
-    folded = [fold_repeats(list(read_page(p))) for p in pages]
+def align_pages(pages: list[str]) -> list[Piece]:
+    """The wrapper of some pages of one template."""
+    folded = [fold_repeats(read_blocks(p)) for p in pages]
     wrapper = folded[0]
     for page in folded[1:]:
         wrapper = align(wrapper, page)
-    slots = list(_slots(wrapper))
-    varying = [s for s in slots if s.text is None] or slots
-    main: tuple[str, ...] = ()
-    while varying and (not main or main[-1].split(".")[0] not in ("article", "main")):
-        weight = Counter()
-        for slot in varying:
-            if slot.path[:len(main)] == main and len(slot.path) > len(main):
-                weight[slot.path[len(main)]] += slot.size
-        best = max(weight, key=lambda k: (weight[k], k), default=None)
-        if (best is None or best.split(".")[0] in _BLOCK
-                or 2 * weight[best] < sum(s.size for s in varying)):
-            break
-        main += (best,)
-    return "".join(p.sign for p in wrapper), main
+    return wrapper
+
+
+def infer_wrapper(pages: list[str]) -> tuple[str, tuple[str, ...]]:
+    """The wrapper of some pages as an expression, and the path of its main place."""
+    wrapper = align_pages(pages)
+    return "".join(p.sign for p in wrapper), main_place(list(_slots(wrapper)))
 
 
 def host_of(url):
@@ -196,23 +224,62 @@ def host_of(url):
                                        1), F.lit(""))
 
 
+def _read(html):
+    """``article_blocks`` of a column, read once however often the result is used."""
+
+    @F.pandas_udf("place string, blocks array<struct<path:string,text:string>>")
+    def read(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for pages in batches:
+            yield pd.DataFrame([article_blocks(p or "") for p in pages],
+                               columns=["place", "blocks"])
+
+    return read.asNondeterministic()(html)
+
+
+def _hashes(blocks):
+    return F.transform(blocks, lambda b: F.xxhash64(b["path"], b["text"]))
+
+
 def infer_wrappers(pages: DataFrame, url: str = "url", html: str = "html",
                    sample_pages: int = SAMPLE_PAGES) -> DataFrame:
-    """``(host, wrapper, main)`` from the ``sample_pages`` distinct pages with the lowest hashes."""
+    """``(host, place, wrapper, fixed)`` for each template of each host.
+
+    The wrapper comes from the ``sample_pages`` distinct pages with the lowest hashes.
+    ``fixed`` has the hashes of the blocks that it knows and that all pages of the template have.
+    """
     rows = pages.select(host_of(F.col(url)).alias("host"), F.col(html).alias("html")).where(
         "length(html) > 0").withColumn("hash", F.xxhash64("html"))
-    lowest = Window.partitionBy("host").orderBy("hash")
-    chosen = (rows.select("host", "hash").distinct().withColumn("turn", F.row_number().over(lowest))
+    seen = rows.withColumn("page", _read(F.col("html"))).select(
+        "host", "hash", "page.place", _hashes(F.col("page.blocks")).alias("blocks")).checkpoint()
+    lowest = Window.partitionBy("host", "place").orderBy("hash")
+    chosen = (seen.select("host", "place", "hash").distinct()
+              .withColumn("turn", F.row_number().over(lowest))
               .where(F.col("turn") <= sample_pages).drop("turn"))
 
     def infer(sample: pd.DataFrame) -> pd.DataFrame:
         texts = sample.sort_values("hash")["html"].drop_duplicates()
-        wrapper, main = infer_wrapper(list(texts))
-        return pd.DataFrame({"host": sample["host"].iloc[:1], "wrapper": [wrapper],
-                             "main": [list(main)]})
-
-    return (rows.join(chosen, ["host", "hash"]).dropDuplicates(["host", "hash"])
-            .groupBy("host").applyInPandas(infer, "host string, wrapper string, main array<string>"))
+        wrapper = align_pages(list(texts))
+        common = sorted(frozenset().union(*(s.common for s in _slots(wrapper))))
+        return pd.DataFrame({"host": sample["host"].iloc[:1], "place": sample["place"].iloc[:1],
+                             "wrapper": ["".join(p.sign for p in wrapper)],
+                             "common": [common if len(texts) >= LEAST_PAGES else []]})
+
+    wrappers = (rows.join(chosen, ["host", "hash"]).dropDuplicates(["host", "hash"])
+                .groupBy("host", "place").applyInPandas(
+                    infer, "host string, place string, wrapper string, "
+                           "common array<struct<path:string,text:string>>")
+                .withColumn("common", _hashes(F.col("common"))).checkpoint())
+    lacking = (seen.join(_small(wrappers.select("host", "place", "common")), ["host", "place"])
+               .select("host", "place", F.explode(F.array_except("common", "blocks")).alias("block"))
+               .groupBy("host", "place").agg(F.collect_set("block").alias("lacking")))
+    none = F.array().cast("array<bigint>")
+    return wrappers.join(lacking, ["host", "place"], "left").select(
+        "host", "place", "wrapper",
+        F.array_except("common", F.coalesce("lacking", none)).alias("fixed"))
+
+
+def _small(wrappers: DataFrame) -> DataFrame:
+    return F.broadcast(wrappers) if wrappers.count() <= BROADCAST_WRAPPERS else wrappers
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html",
@@ -220,18 +287,18 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html",
     """``pages`` with the article's text, one line per block.
 
     Character references are decoded and white space inside a block becomes one space.
-    NULL or empty pages and pages without text give an empty string.
+    NULL or empty pages and pages without text give an empty string.  A page with nothing but
+    texts of its template keeps them.
     """
-    wrappers = infer_wrappers(pages, url, html).select(
-        F.col("host").alias("_host"), F.col("main").alias("_main")).checkpoint()
-    if wrappers.count() <= BROADCAST_HOSTS:
-        wrappers = F.broadcast(wrappers)
-
-    @F.pandas_udf("string")
-    def read(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for texts, mains in batches:
-            yield pd.Series(["\n".join(blocks(t, tuple(m) if m is not None else ())) if t else ""
-                             for t, m in zip(texts, mains)], dtype=object)
-
-    return (pages.join(wrappers, host_of(F.col(url)) == F.col("_host"), "left")
-            .withColumn(output, read(F.col(html), F.col("_main"))).drop("_host", "_main"))
+    fixed = infer_wrappers(pages, url, html).where(F.size("fixed") > 0).select(
+        F.col("host").alias("_host"), F.col("place").alias("_place"),
+        F.col("fixed").alias("_fixed")).checkpoint()
+    read = pages.withColumn("_page", _read(F.col(html)))
+    own = F.filter("_page.blocks", lambda b: ~F.array_contains(
+        F.col("_fixed"), F.xxhash64(b["path"], b["text"])))
+    return (read.join(_small(fixed), (host_of(F.col(url)) == F.col("_host"))
+                      & (F.col("_page.place") == F.col("_place")), "left")
+            .withColumn("_own", F.when(F.col("_fixed").isNotNull(), own))
+            .withColumn(output, F.array_join(F.when(F.size("_own") > 0, F.col("_own"))
+                                             .otherwise(F.col("_page.blocks"))["text"], "\n"))
+            .drop("_page", "_host", "_place", "_fixed", "_own"))
