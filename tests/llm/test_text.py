@@ -155,6 +155,16 @@ def test_title_and_lead_outside_the_text_element_stay(spark):
         for i, b in enumerate(bodies)]
 
 
+def test_each_template_of_a_host_has_its_wrapper(spark):
+    first = "<body><div>Our notice</div><ul><li>One<li>Two</ul><div class=text><p>{}</p></div>"
+    second = "<body><div class=text>Short {0}</div><section><h1>Story {0}</h1><p>{1}</p></section>"
+    bodies = [f"body{i} " * 30 for i in range(12)]
+    found = _page_texts(spark, [first.format(b) for b in bodies[:9]]
+                        + [second.format(i, b) for i, b in enumerate(bodies[9:])])
+    assert found[:9] == [b.strip() for b in bodies[:9]]
+    assert found[9:] == [f"Short {i}\nStory {i}\n{b.strip()}" for i, b in enumerate(bodies[9:])]
+
+
 def test_wrappers_have_optional_and_repeated_groups():
     wrapper, main = wrappers.infer_wrapper(
         ["<body><article><p>a</p></article>", "<body><article><h1>x</h1><p>b</p><p>c</p></article>"])
