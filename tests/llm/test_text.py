@@ -117,6 +117,17 @@ def test_personal_data_spans_equal_plain_search(spark):
     assert rows.where("text IS NULL AND size(spans) = 0").count() == 1
 
 
+def test_secrets_of_other_lengths_and_harmless_tokens(spark, sf01):
+    # Keys, paths and codes here are made up for the test.
+    docs = spark.read.parquet(f"{sf01}/documents.parquet")
+    keys = ["9f3b1c7e2a4d", "x7Kq92LmZp4Rt8Wv", "b81d4e02c97f5a36e1d0", "Zk3vT9qLw2Xr7Bn5Yc8Hd1Mf6"]
+    harmless = ["articles/summer/travel-guide-2024", "ABC-1234-WXYZ-1234", "release_notes_version_12"]
+    model = pii.learn_secrets(docs)
+    rows = texts(spark, [f"set api_key = {k} here" for k in keys] + [f"see {h} here" for h in harmless])
+    found = pii.find_spans(rows, model).orderBy("doc_id").collect()
+    assert [[s["kind"] for s in r["spans"]] for r in found] == [["secret"]] * 4 + [[]] * 3
+
+
 def test_redaction_joins_overlaps(spark):
     rows = pii.find_spans(texts(spark, ["to x@1.2.3.4 now", None]), None)
     assert [r[0] for r in rows.orderBy("doc_id").select(pii.redact(F.col("text"), F.col("spans"))).collect()] \

@@ -29,11 +29,11 @@ PATTERNS = {
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
 SECRET = (r"(?<![A-Za-z0-9_+/-])(?=[^0-9\s]{0,64}[0-9])(?=[^A-Za-z\s]{0,64}[A-Za-z])"
           r"[A-Za-z0-9_+/-]{12,}+")
-WORD = r"(?<![A-Za-z0-9_+/-])[A-Za-z]{12,}+(?![A-Za-z0-9_+/-])"
 # Names that announce a secret; tokens after them are the trees' positive examples.
 NAMED = r"(?i)(?:password|passwd|pwd|secret|token|api[_-]?key)[\"']?\s{0,3}[:=]\s{0,3}[\"']?$"
-FEATURES = ("length", "digits", "capitals", "switches", "variety", "digits_before", "digits_after")
-# At most this many examples of each class are trained on.
+FEATURES = ("length", "digits", "capitals", "switches", "variety", "signs", "longest_word",
+            "digits_before", "digits_after", "named")
+# At most this many announced tokens, other tokens and texts give examples.
 EXAMPLES = 4000
 PRECISION = 0.99
 
@@ -96,7 +96,7 @@ def fixed_spans(text: Column) -> Column:
 
 
 def described(text: Column, match: Column) -> Column:
-    """The features of one proposed token: its own format and the digits around it."""
+    """The features of one proposed token: its own format, and the digits and name around it."""
     token, length = match["found"], F.char_length(match["found"]).cast("double")
     before = F.substring(text, F.greatest(match["start"] - 19, F.lit(1)),
                          F.least(match["start"], F.lit(20)))
@@ -108,9 +108,12 @@ def described(text: Column, match: Column) -> Column:
         (F.regexp_count(token, F.lit("(?<=[0-9])[A-Za-z]|(?<=[A-Za-z])[0-9]")) / length)
         .alias("switches"),
         (F.size(F.array_distinct(F.split(token, ""))) / length).alias("variety"),
+        (F.regexp_count(token, F.lit("[_+/-]")) / length).alias("signs"),
+        F.array_max(F.transform(F.split(token, "[^A-Za-z]+"), F.char_length)).cast("double")
+        .alias("longest_word"),
         F.regexp_count(before, F.lit("[0-9]")).cast("double").alias("digits_before"),
         F.regexp_count(after, F.lit("[0-9]")).cast("double").alias("digits_after"),
-        before.rlike(NAMED).alias("named"))
+        before.rlike(NAMED).cast("double").alias("named"))
 
 
 @dataclass(frozen=True)
@@ -136,41 +139,79 @@ def _as_column(node, features: Column) -> Column:
                   ).otherwise(_as_column(node.rightChild(), features))
 
 
+def _secret_forms(token: Column, turn: Column) -> Column:
+    """Parts of a secret and of its digests, from 12 characters up, as keys of other formats."""
+    digest = F.sha2(token, 256)
+    mixed = F.regexp_replace(F.base64(F.unhex(digest)), "[+/=]", "")
+    return F.transform(F.array(token, digest, F.upper(digest), mixed, mixed), lambda t, i: F.substring(
+        t, F.lit(1), (12 + F.pmod(F.xxhash64(turn, i), F.char_length(t) - 11)).cast("int")))
+
+
+def _harmless_forms(words: Column, turn: Column) -> Column:
+    """Paths, names and product codes made of a text's own words and a number."""
+    a, b, c = words[0], words[1], words[2]
+    number = F.pmod(turn, F.lit(9973)).cast("string")
+    code = F.upper(F.concat_ws("-", F.substring(a, 1, 3), number, F.substring(b, 1, 4), number))
+    return F.array(F.concat_ws("/", a, b, c, number), F.concat_ws("/", a, number, F.concat_ws("-", b, c)),
+                   F.concat_ws("-", a, b, number), F.concat_ws("_", a, b, c, number), code,
+                   F.concat(F.initcap(a), F.initcap(b), number))
+
+
 def learn_secrets(docs: DataFrame, text: str = "text", examples: int = EXAMPLES,
                   precision: float = PRECISION) -> SecretModel | None:
-    """Train on tokens that their surroundings label: named secrets against plain long words.
-
-    At most ``examples`` tokens of each class, those with the lowest hashes, are used; every
-    third is held out, and the threshold is the lowest at which the held-out tokens reach
-    ``precision``.  Without examples of both classes there is no model.
+    """Train on proposed tokens: announced secrets against tokens that nothing announces.
+
+    Announced secrets also count without their names and in other lengths and formats, so
+    that the trees do not rest on the name or on one format.  Few texts hold many harmless
+    tokens, so paths, names and codes made of their words are added.  At most ``examples`` of
+    each source, those with the lowest hashes, are used.  Every third source is held out, and
+    the threshold is the lowest at which its tokens reach ``precision``.  Without examples of
+    both classes there is no model.
     """
     whole = F.col(text)
-    announced = docs.select(whole.alias("text")).where(whole.rlike(NAMED.removesuffix("$")))
-
-    def tokens(pattern: str, label: int) -> DataFrame:
-        matches = announced.select("text", F.explode(located(F.col("text"), pattern)).alias("m"))
-        rows = matches.select(F.xxhash64("text", "m").alias("turn"), F.lit(label).alias("label"),
-                              described(F.col("text"), F.col("m")).alias("f"))
-        return (rows.where(F.col("f.named") == bool(label)).select("turn", "label", "f.*")
-                .orderBy("turn").limit(examples))
 
-    seen = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
-        tokens(SECRET, 1).union(tokens(WORD, 0))).select("turn", "label", "features").checkpoint()
+    def proposed(rows: DataFrame, label: int) -> DataFrame:
+        matches = rows.select("*", F.explode(located(F.col("text"), SECRET)).alias("m"))
+        return matches.select("*", described(F.col("text"), F.col("m")).alias("f"),
+                              F.lit(label).alias("label"))
+
+    tokens = (proposed(docs.select(whole.alias("text")).where(whole.rlike(SECRET)), 0)
+              .select(F.col("m.found").alias("token"), "f", F.xxhash64("m.found").alias("turn"),
+                      F.xxhash64("text", "m").alias("place")))
+    named = (tokens.where("f.named = 1").orderBy("turn", "place").limit(examples)
+             .withColumn("label", F.lit(1)).checkpoint())
+    # A secret may come again without its name.
+    other = (tokens.where("f.named = 0").join(named.select("token").distinct(), "token", "left_anti")
+             .orderBy("turn", "place").limit(examples).withColumn("label", F.lit(0)))
+    words = F.regexp_extract_all(F.substring(whole, 1, 400), F.lit("[A-Za-z]{3,}"), F.lit(0))
+    texts = (docs.select(words.alias("words"), F.xxhash64(whole).alias("turn"))
+             .where(F.size("words") >= 3).orderBy("turn").limit(examples))
+    turn = F.col("turn")
+    parts = [proposed(rows.select("turn", F.explode(forms).alias("text")), label)
+             for rows, forms, label in ((named, _secret_forms(F.col("token"), turn), 1),
+                                        (texts, _harmless_forms(F.col("words"), turn), 0))]
+    rows = named.select("turn", "label", "f.*")
+    for part in (other, *parts):
+        rows = rows.union(part.select("turn", "label", "f.*"))
+    seen = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows).select(
+        "turn", "label", "features").checkpoint()
     held_out = F.pmod("turn", F.lit(3)) == 0
     train = seen.where(~held_out)
     if train.select("label").distinct().count() < 2:
         return None
     trees = GBTClassifier(maxDepth=3, maxIter=8, seed=7, labelCol="label").fit(train)
     margin = vector_to_array("rawPrediction")[1] / 2  # the raw prediction is twice the score
-    scored = trees.transform(seen.where(held_out)).select(margin.alias("score"), "label").collect()
+    scored = (trees.transform(seen.where(held_out)).groupBy(margin.alias("score"))
+              .agg(F.count("*"), F.sum("label")).collect())
     kept, right, threshold = 0, 0, 0.0
-    for score, label in sorted(scored, reverse=True):
-        kept, right = kept + 1, right + label
-        if score <= 0 or right < precision * kept:
+    for score, count, secrets in sorted(scored, reverse=True):
+        kept, right = kept + count, right + secrets
+        if score <= 0:
             break
-        threshold = score
-    # Half the way from the last accepted score to none leaves room for unseen formats.
-    return SecretModel(trees, threshold / 2)
+        if right >= precision * kept:
+            threshold = score
+    # Sums of the same trees may differ in their last digits.
+    return SecretModel(trees, threshold - 1e-9)
 
 
 def find_spans(docs: DataFrame, model: SecretModel | None, text: str = "text",
