@@ -50,20 +50,12 @@ def shift_seconds(c: Column, seconds: int) -> Column:
     return F.timestamp_add("SECOND", F.lit(seconds), c)
 
 
-def shift_days(c: Column, days: int) -> Column:
-    return F.timestamp_add("DAY", F.lit(days), c)
-
-
 def round_to_second(c: Column) -> Column:
     """Nearest whole second, half a second rounding up."""
     return F.date_trunc("second", F.timestamp_add("MICROSECOND", F.lit(500_000), c)).cast(
         "timestamp_ntz")
 
 
-def truncate_to_second(c: Column) -> Column:
-    return F.date_trunc("second", c).cast("timestamp_ntz")
-
-
 def day_start(c: Column) -> Column:
     """Midnight of the value's calendar day."""
     return F.to_date(c).cast("timestamp_ntz")

@@ -37,12 +37,8 @@ def compare(c: Column, op: str, value) -> Column:
     return fn(c, value)
 
 
-def map_columns(df: DataFrame, spec: LoadSpec, keep: Sequence[str] = ()) -> DataFrame:
-    """Mapped columns under their target names, in declared order.
-
-    ``keep`` names extra source columns carried along unchanged (for example a
-    landing time used only to order duplicates).
-    """
+def map_columns(df: DataFrame, spec: LoadSpec) -> DataFrame:
+    """Mapped columns under their target names, in declared order."""
     lookup = {c.lower(): c for c in df.columns}
     cols = []
     for c in spec.columns:
@@ -50,8 +46,6 @@ def map_columns(df: DataFrame, spec: LoadSpec, keep: Sequence[str] = ()) -> Data
         if src is None:
             raise ValueError(f"source has no column {c.source_name!r}")
         cols.append(F.col(f"`{src}`").alias(c.target))
-    mapped = {c.target for c in spec.columns}
-    cols += [F.col(k) for k in keep if k not in mapped]
     return df.select(*cols)
 
 
@@ -73,6 +67,12 @@ def add_columns(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def _literal(value) -> Column:
+    if isinstance(value, dt.datetime):
+        return ts_lit(value)
+    return value if isinstance(value, Column) else F.lit(value)
+
+
 def incremental_filter(df: DataFrame, column: str, op: str, value, dtype: str = "timestamp_ntz"
                        ) -> DataFrame:
     """Rows where ``column op value``; the stored value is cast to ``dtype``.
@@ -81,20 +81,22 @@ def incremental_filter(df: DataFrame, column: str, op: str, value, dtype: str =
     """
     if value is None:
         raise ValueError("an incremental load needs a stored watermark")
-    if isinstance(value, dt.datetime):
-        value = ts_lit(value)
-    lit = (value if isinstance(value, Column) else F.lit(value)).cast(dtype)
-    return df.where(compare(F.col(column), op, lit))
+    return df.where(compare(F.col(column), op, _literal(value).cast(dtype)))
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str | Column], order: Sequence[str | Column],
+                   ties: Sequence[str] | None = None) -> DataFrame:
     """The newest row per key: order columns descending, NULLs last.
 
-    A NULL key forms one group of its own.  Remaining ties are broken by the rest of the
-    row, so the same rows give the same result in any order.
+    A NULL key forms one group of its own.  Rows that still tie are compared on the ``ties``
+    columns one after another, and the greatest row counts, NULL being lowest; so the same
+    rows give the same result in any order.  ``ties`` are all columns unless named: naming
+    only the columns that the caller returns keeps the others out of the scan.
     """
+    ordered = {o for o in [*keys, *order] if isinstance(o, str)}
     order_cols = [F.col(o).desc_nulls_last() if isinstance(o, str) else o for o in order]
-    order_cols.append(row_hash(df.columns))
+    order_cols += [F.col(c).desc_nulls_last() for c in (df.columns if ties is None else ties)
+                   if c not in ordered]
     w = Window.partitionBy(*keys).orderBy(*order_cols)
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
@@ -113,7 +115,7 @@ def change_hashes(df: DataFrame, spec: LoadSpec) -> DataFrame:
     })
 
 
-def key_hash(keys: Sequence[str], all_columns: Sequence[str]) -> Column:
+def key_hash(keys: Sequence[str], all_columns: Sequence[str] = ()) -> Column:
     """Hash of the sorted key columns, or of every mapped column without a key."""
     return row_hash(list(keys) if keys else list(all_columns))
 
@@ -150,12 +152,15 @@ def stamp_validity(df: DataFrame, valid_from: dt.datetime = VALID_FROM_INITIAL)
     })
 
 
-def business_columns(df: DataFrame, spec: LoadSpec,
-                     exclude: Sequence[str] = ("id", "recid", "sinkcreatedon", "sinkmodifiedon")
-                     ) -> DataFrame:
-    """Mapped columns without the replication id and times."""
-    ex = {e.lower() for e in exclude}
-    return df.select(*[n for n in spec.names if n.lower() not in ex])
+def business_columns(spec: LoadSpec,
+                     exclude: Sequence[str] = ("id", "sinkcreatedon", "sinkmodifiedon")
+                     ) -> list[str]:
+    """Type-1 and type-2 columns of a load without the replication id and times.
+
+    ``exclude`` names source columns, in any case.
+    """
+    return [c.target for c in spec.columns
+            if (c.scd1 or c.scd2) and c.source_name.lower() not in exclude]
 
 
 def any_differs(left: Sequence[Column], right: Sequence[Column]) -> Column:
@@ -169,26 +174,47 @@ def all_null(cols: Sequence[str]) -> Column:
     return reduce(operator.and_, [F.col(c).isNull() for c in cols])
 
 
+def source_column(df: DataFrame, spec: LoadSpec, name: str) -> Column:
+    """The source column behind a target name, as its declared type.
+
+    A name that is not mapped is looked up in the source as it is.
+    """
+    mapped = next((c for c in spec.columns if c.target.lower() == name.lower()), None)
+    wanted = (mapped.source_name if mapped else name).lower()
+    found = next((c for c in df.columns if c.lower() == wanted), None)
+    if found is None:
+        raise ValueError(f"source has no column {wanted!r}")
+    column = F.col(f"`{found}`")
+    if mapped and mapped.dtype and dict(df.dtypes)[found] != mapped.dtype.replace(" ", ""):
+        return column.cast(mapped.dtype)
+    return column
+
+
+def latest_source_rows(source: DataFrame, spec: LoadSpec, order_extra: Sequence[str] = ()
+                       ) -> DataFrame:
+    """The newest source row per key of a load, all source columns included.
+
+    Rows are ordered by the spec's order columns, then ``order_extra``, newest first, then by
+    all other source columns in their order.  Loads and the checks on them share this order.
+    Ordering happens before columns are renamed, so an order column need not be mapped.
+    """
+    keys = [source_column(source, spec, k) for k in spec.keys]
+    order = [source_column(source, spec, o).desc_nulls_last() for o in spec.order_by]
+    return latest_per_key(source, keys, order + list(order_extra))
+
+
 def prepare_batch(source: DataFrame, spec: LoadSpec, watermark=None,
                   order_extra: Sequence[str] = ()) -> DataFrame:
-    """Filter by the watermark, map and type the columns, keep one row per key.
+    """Filter by the watermark, keep one row per key, map and type the columns.
 
-    ``order_extra`` are source columns that break ties after the spec's order
-    columns (newest first); they are dropped after deduplication.  Without a key,
-    one row is kept per distinct combination of mapped columns.
+    ``order_extra`` are source columns that break ties after the spec's order columns, newest
+    first.  Without a key, one row is kept per distinct combination of mapped columns.
     """
     df = source
     if spec.is_incremental and watermark is not None:
-        col = spec.incremental_column
-        lookup = {c.lower(): c for c in df.columns}
-        src_col = lookup[spec.column(col.lower()).source_name.lower()] if col else None
-        dtype = spec.column(col.lower()).dtype or "timestamp_ntz"
-        df = incremental_filter(df, src_col, spec.incremental_operator, watermark, dtype)
-    mapped = {c.target for c in spec.columns}
-    keep = [c for c in order_extra if c not in mapped]
-    df = conform_types(map_columns(df, spec, keep=keep), spec)
+        column = source_column(df, spec, spec.incremental_column)
+        df = df.where(compare(column, spec.incremental_operator, _literal(watermark)))
     if spec.keys:
-        df = latest_per_key(df, spec.keys, list(spec.order_by) + list(order_extra))
-    else:
-        df = dedup_rows(df, spec.names + keep)
-    return df.drop(*keep)
+        df = latest_source_rows(df, spec, order_extra)
+    df = conform_types(map_columns(df, spec), spec)
+    return df if spec.keys else dedup_rows(df, spec.names)

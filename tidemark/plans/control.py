@@ -86,8 +86,3 @@ class ControlStore:
 
     def census(self) -> DataFrame:
         return self._read("census", CENSUS)
-
-    def last_run_time(self, task: str) -> dt.datetime | None:
-        rows = (self.run_log().where((F.col("task") == task) & (F.col("status") == "success"))
-                .agg(F.max("run_time").alias("t")).collect())
-        return rows[0]["t"] if rows else None

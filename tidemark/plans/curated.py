@@ -119,13 +119,18 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_frame(spark, R2, runs[-1].audit)
 
 
+# What the jobs on current states return or compare; these columns also decide ties.
+STATE_COLUMNS = ["recid", "dataareaid", "accountnum", "name", "email", "custgroup", "creditlimit",
+                 "isdelete"]
+
+
 def current_state(feed: DataFrame, keep_deleted: bool = False,
                   by_version: bool = True) -> DataFrame:
     """Latest known row per non-NULL id: latest change time (NULLs last), then
     latest landing, then largest record version.  Deleted ids are dropped
     unless ``keep_deleted``."""
     order = ["sinkmodifiedon", "landed_at"] + (["recversion"] if by_version else [])
-    latest = latest_per_key(feed.where(F.col("id").isNotNull()), ["id"], order)
+    latest = latest_per_key(feed.where(F.col("id").isNotNull()), ["id"], order, STATE_COLUMNS)
     if not keep_deleted:
         latest = latest.where(~F.col("isdelete").eqNullSafe(F.lit(1)))
     return latest

@@ -133,11 +133,6 @@ def landing_batch_counts(spark: SparkSession, data_dir: str,
     return feed.groupBy("landed_at").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def entity_version_counts(df: DataFrame) -> DataFrame:
-    w = Window.partitionBy("id")
-    return df.withColumn("versions", F.count(F.lit(1)).over(w))
-
-
 # DuckDB SQL stating what the jobs above return, used as test oracles.
 
 DUPLICATE_KEYS_SQL = """

@@ -40,7 +40,8 @@ def serving_bulk_reload(spark: SparkSession, data_dir: str,
 
 def latest_change(df: DataFrame, keys=("id",)) -> DataFrame:
     """One row per key: latest change time (NULLs last), then latest landing."""
-    return latest_per_key(df, list(keys), ["sinkmodifiedon", "landed_at"])
+    return latest_per_key(df, list(keys), ["sinkmodifiedon", "landed_at"],
+                          [c for c in SERVING_COLUMNS if c in df.columns])
 
 
 def run_sync(spark: SparkSession, target: DataFrame, batch: DataFrame, root: str,

@@ -84,19 +84,6 @@ def scan_json_log(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.json(path)
 
 
-def scan_since(spark: SparkSession, root: str, column: str, since: dt.datetime,
-               schema=None) -> DataFrame:
-    """Rows of a partitioned folder newer than ``since``.
-
-    The predicate is on the partition column, so only qualifying partition
-    folders are listed and read.
-    """
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(root).where(F.col(column) > ts_lit(since))
-
-
 def land_snapshot(df: DataFrame, root: str, run_ts: dt.datetime) -> str:
     """Write ``df`` as a Snappy Parquet snapshot under ``root/<yyyyMMddHHmmss>``.
 
@@ -158,6 +145,15 @@ def write_compacted(df: DataFrame, path: str, files: int = 1) -> None:
     df.repartition(files).write.parquet(path)
 
 
+def file_sizes(spark: SparkSession, path: str) -> DataFrame:
+    """Path and size in bytes of every Parquet file under ``path``, from the file listing.
+
+    The contents are not read.
+    """
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.parquet").load(path).select("path", "length"))
+
+
 def write_table(df: DataFrame, path: str, columns: list[str] | None = None) -> DataFrame:
     """Write a table state to a new folder and return it read back.
 
@@ -166,7 +162,3 @@ def write_table(df: DataFrame, path: str, columns: list[str] | None = None) -> D
     out = df.select(*columns) if columns else df
     out.write.parquet(path)
     return out.sparkSession.read.parquet(path)
-
-
-def partition_filter(col: str, values) -> Column:
-    return F.col(col).isin(list(values))

@@ -114,7 +114,8 @@ class LoadSpec:
     def from_rows(task: Mapping, mappings: Iterable[Mapping]) -> "LoadSpec":
         """Spec of one task from its ``load_tasks`` row and ``column_mappings`` rows.
 
-        Only active mappings count, in mapping id order.  Key columns are kept
+        Only active mappings count, in mapping id order.  Without an order column, the
+        incremental column orders a batch.  Key columns are kept
         in name order so the surrogate key does not depend on row order.
         """
         active = sorted((m for m in mappings if m["isactive"] == 1), key=lambda m: m["mapping_id"])
@@ -129,13 +130,17 @@ class LoadSpec:
                 key=m["is_primary"] == 1, scd1=m["is_scd1"] == 1, scd2=m["is_scd2"] == 1,
                 nullable=m["is_nullable"] != 0,
             ))
-        # The definition names a source column; rows are ordered after columns are renamed.
-        order = (task.get("partition_orderby_column") or "").strip().lower()
-        renamed = [c.target for c in cols if c.source_name.lower() == order]
-        order_by = tuple(renamed[:1]) or ((order,) if order else ())
+
+        def renamed(source: str | None) -> str | None:
+            """A definition names source columns; a spec names their targets where mapped."""
+            source = (source or "").strip().lower()
+            return next((c.target for c in cols if c.source_name.lower() == source), source) or None
+
+        incremental = renamed(task.get("incremental_column"))
+        order = renamed(task.get("partition_orderby_column")) or incremental
         return LoadSpec(
-            columns=tuple(cols), order_by=order_by,
-            incremental_column=(task.get("incremental_column") or None),
+            columns=tuple(cols), order_by=(order,) if order else (),
+            incremental_column=incremental,
             incremental_operator=(task.get("incremental_operator") or ">").strip(),
             is_incremental=task.get("is_incremental", 1) == 1,
             is_merge=task.get("is_merge", 1) == 1,
