@@ -279,9 +279,16 @@ def next_watermarks(spark: SparkSession, data_dir: str, job_id: int = 1) -> Data
         .otherwise(F.greatest("high", "previous_watermark")).alias("new_watermark"))
 
 
-def high_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next watermark of each active incremental task of job 1."""
-    return next_watermarks(spark, data_dir, 1)
+def high_watermark(spark: SparkSession, data_dir: str, run_ts: dt.datetime = D(2025, 7, 1),
+                   root: str | None = None) -> DataFrame:
+    """Next watermark of each active incremental task of job 1, stored for its next run.
+
+    ``root`` is the folder of the run state; the values come back from there, so what is
+    returned is what a next run will start from.
+    """
+    found = next_watermarks(spark, data_dir, 1)
+    store = ControlStore(spark, root or work_dir(spark, "watermarks"))
+    return store.save_watermarks(found, run_ts)
 
 
 def load_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,10 +20,22 @@ WATERMARKS = ("task string, watermark timestamp_ntz, run_time timestamp_ntz")
 RUN_LOG = (
     "task string, lineage_id string, run_time timestamp_ntz, status string, "
     "source_rows bigint, batch_rows bigint, inserted bigint, updated bigint, "
-    "unchanged bigint, purged bigint, error string, watermark timestamp_ntz, path string")
+    "unchanged bigint, purged bigint, error string, watermark timestamp_ntz, path string, "
+    "lower_bound timestamp_ntz")
 CENSUS = ("table_name string, changed_rows bigint, run_time timestamp_ntz")
 
 
+def log_row(task: str, lineage_id: str, run_ts: dt.datetime, status: str,
+            metrics: dict | None = None, error: str | None = None,
+            watermark: dt.datetime | None = None, path: str | None = None,
+            lower_bound: dt.datetime | None = None) -> tuple:
+    """One row of the run log."""
+    m = metrics or {}
+    return (task, lineage_id, run_ts, status, m.get("source_rows"), m.get("batch_rows"),
+            m.get("inserted"), m.get("updated"), m.get("unchanged"), m.get("purged"), error,
+            watermark, path, lower_bound)
+
+
 class ControlStore:
     """Watermarks, run log and census rows kept under ``root``."""
 
@@ -56,16 +68,48 @@ class ControlStore:
     def save_watermark(self, task: str, value: dt.datetime | None, run_ts: dt.datetime) -> None:
         self._append("watermarks", WATERMARKS, [(task, value, run_ts)])
 
+    def save_watermarks(self, found: DataFrame, run_ts: dt.datetime) -> DataFrame:
+        """Store ``new_watermark`` of each ``task_id`` once ``found`` is complete.
+
+        ``found`` is computed and written first; only then do its values take effect.  Returns
+        it as written.
+        """
+        path = f"{self._path('found')}/{uuid.uuid4().hex}"
+        found.write.parquet(path)
+        written = self.spark.read.parquet(path)
+        written.select(F.col("task_id").cast("string").alias("task"),
+                       F.col("new_watermark").alias("watermark"),
+                       ts_lit(run_ts).alias("run_time")).write.parquet(
+            f"{self._path('watermarks')}/{uuid.uuid4().hex}")
+        return written
+
+    def successful_runs(self) -> DataFrame:
+        """Runs that stored a watermark.  Every one is kept; the latest is in force."""
+        return self.run_log().where((F.col("status") == "success") & F.col("watermark").isNotNull())
+
+    def latest_watermarks(self) -> dict[str, dt.datetime]:
+        """The watermark in force for each task, from the run log."""
+        latest = self.successful_runs().groupBy("task").agg(F.max_by("watermark", "run_time"))
+        return {task: value for task, value in latest.collect()}
+
+    def watermark_history(self) -> DataFrame:
+        """Every stored watermark, with the bound that its run started from and the rows it read."""
+        return self.successful_runs().select(
+            "run_time", "task", "lower_bound", F.col("source_rows").alias("rows_read"),
+            F.col("watermark").alias("new_watermark"))
+
     def log(self, task: str, lineage_id: str, run_ts: dt.datetime, status: str,
             metrics: dict | None = None, error: str | None = None,
-            watermark: dt.datetime | None = None, path: str | None = None) -> None:
+            watermark: dt.datetime | None = None, path: str | None = None,
+            lower_bound: dt.datetime | None = None) -> None:
         """Append one run-log row; a successful run may carry its new watermark and the
         folder it wrote, so that both become valid together."""
-        m = metrics or {}
-        self._append("run_log", RUN_LOG, [(
-            task, lineage_id, run_ts, status, m.get("source_rows"), m.get("batch_rows"),
-            m.get("inserted"), m.get("updated"), m.get("unchanged"), m.get("purged"), error,
-            watermark, path)])
+        self.log_all([log_row(task, lineage_id, run_ts, status, metrics, error, watermark, path,
+                              lower_bound)])
+
+    def log_all(self, rows: list[tuple]) -> None:
+        """Append the rows of several tasks in one write, so that they become valid together."""
+        self._append("run_log", RUN_LOG, rows)
 
     def table_paths(self, task: str) -> list[str]:
         """The folders that successful runs of ``task`` wrote, oldest first."""

@@ -66,6 +66,12 @@ RUN_LOG = (
     "starttime timestamp_ntz, endtime timestamp_ntz, status string, error_log string, "
     "dq_log string, source_record_count bigint, log_type int")
 
+CONFIGURATION = (
+    "config_id bigint, config_type string, config_name string, config_value string, "
+    "isactive tinyint")
+
+COMMIT_LOG = "commit_id bigint, table_path string, version bigint, content string"
+
 # Source tables of the replicated ERP layer, by table name.
 REPLICATED = {
     "custtable_feed": CUSTTABLE_FEED,
@@ -83,6 +89,8 @@ CONTROL = {
     "column_mappings": COLUMN_MAPPINGS,
     "data_objects": DATA_OBJECTS,
     "run_log": RUN_LOG,
+    "configuration": CONFIGURATION,
+    "commit_log": COMMIT_LOG,
 }
 
 ALL = {**REPLICATED, **CONTROL}
