@@ -4,6 +4,7 @@ import os
 import pytest
 
 from tidemark.plans import landing as L
+from tidemark.sources.lake import land_snapshot, read_snapshot
 
 from .oracle import assert_same, duck
 
@@ -24,15 +25,17 @@ def _files(df):
     return [f for f in df.inputFiles()]
 
 
-def test_snapshot_folder_and_rerun(spark, sf001, scratch):
-    import datetime as dt
-    r = dt.datetime(2025, 7, 1)
-    p1 = L.land_table(spark, sf001, "vendtrans", r, scratch)
-    p2 = L.land_table(spark, sf001, "vendtrans", r, scratch)
-    assert p1 == p2 and p1.endswith("landing_erp_vendtrans/20250701000000")
-    n = spark.read.parquet(f"{sf001}/vendtrans.parquet").count()
-    assert spark.read.parquet(p1).count() == n
-    assert all(f.endswith(".snappy.parquet") for f in glob.glob(os.path.join(p1, "*.parquet")))
+def test_a_second_snapshot_replaces_the_first(spark, sf001, scratch):
+    path = L.land_table(spark, sf001, "vendtrans", L.RUN_TS, scratch)
+    assert path.endswith("landing_erp_vendtrans/20250701000000")
+    assert read_snapshot(spark, path).count() == spark.read.parquet(
+        f"{sf001}/vendtrans.parquet").count()
+    root = os.path.dirname(path)
+    for low, high in ((0, 5), (3, 11)):
+        assert land_snapshot(spark.range(low, high), root, L.RUN_TS) == path
+        landed = read_snapshot(spark, path)
+        assert sorted(r["id"] for r in landed.collect()) == list(range(low, high))
+    assert all(f.endswith(".snappy.parquet") for f in landed.inputFiles())
 
 
 def test_compacted_is_one_file(spark, sf01):

@@ -36,11 +36,17 @@ def reconcile(source: DataFrame, target: DataFrame, keys: Sequence[str],
     return out.where(F.col("status").isNotNull())
 
 
-def rows_of_exceptions(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Keyless reconciliation: rows in one side but not the other, with multiplicity."""
-    a = source.exceptAll(target).withColumn("status", F.lit("missing"))
-    b = target.exceptAll(source).withColumn("status", F.lit("extra"))
-    return a.unionByName(b)
+def count_differences(source: DataFrame, copy: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keyless reconciliation: rows that the two sides hold a different number of times.
+
+    Both sides are counted per distinct combination of ``columns`` in one aggregation, so rows
+    are never paired and repeats on either side show up with their surplus.  NULL equals NULL.
+    """
+    sides = [side.select(*columns, F.lit(s).alias("source_rows"), F.lit(1 - s).alias("copy_rows"))
+             for side, s in ((source, 1), (copy, 0))]
+    counted = sides[0].unionAll(sides[1]).groupBy(*columns).agg(
+        F.sum("source_rows").alias("source_rows"), F.sum("copy_rows").alias("copy_rows"))
+    return counted.where(F.col("source_rows") != F.col("copy_rows"))
 
 
 def value_text(table: DataFrame, name: str) -> Column:

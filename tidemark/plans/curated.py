@@ -19,7 +19,7 @@ from ..operators.merge import classify_changes
 from ..operators.prepare import latest_per_key
 from ..session import work_dir
 from ..sources.lake import read_source
-from ..spec import LoadSpec
+from ..spec import ColumnSpec, LoadSpec
 from .control import ControlStore
 from .loads import audit_frame, run_load, state_path
 
@@ -55,6 +55,17 @@ CUSTOMER_APPEND = LoadSpec.build(
     [c for c in CURATED_COLUMNS if c != "recversion"], keys=["id"], order_by=("sinkmodifiedon",),
     incremental_column="sinkmodifiedon", incremental_operator=">", is_merge=False)
 
+# Account master: every column has a new name, and an account is known by company and number.
+ACCOUNT_MASTER = LoadSpec(
+    columns=(ColumnSpec("company", "dataareaid", key=True),
+             ColumnSpec("account", "accountnum", key=True),
+             ColumnSpec("customer_name", "name", scd1=True),
+             ColumnSpec("contact", "email", scd1=True),
+             ColumnSpec("customer_group", "custgroup", scd1=True),
+             ColumnSpec("credit_limit", "creditlimit", "decimal(38,6)", scd1=True),
+             ColumnSpec("changed_at", "sinkmodifiedon", "timestamp_ntz", scd1=True)),
+    order_by=("changed_at",), incremental_column="changed_at")
+
 ORDER_EXTRA = ("landed_at",)
 
 
@@ -113,6 +124,16 @@ def curated_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs[-1].table.select(*CUSTOMER_SCD1.names, "etllastmodifiedtimestamp")
 
 
+def customer_account_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account master after two incremental runs, under renamed columns and a two-column key.
+
+    An account without a company or without a number never matches an earlier row, so each run
+    that reads it inserts it again; rows without both are purged.
+    """
+    runs, _ = two_runs(spark, read_feed(spark, data_dir), ACCOUNT_MASTER, "merge", "accounts")
+    return runs[-1].table.select(*ACCOUNT_MASTER.names, "dwh_id", "etllastmodifiedtimestamp")
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit row of the second type-1 run: batch size and change counts."""
     runs, _ = two_runs(spark, read_feed(spark, data_dir), CUSTOMER_SCD1, "merge", "load_audit")

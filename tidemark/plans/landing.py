@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from ..functions.timefn import ts_lit
 from ..session import work_dir
 from ..sources import schemas
-from ..sources.lake import land_snapshot, landing_folder, read_day, read_source, \
-    write_by_batch, write_by_day, write_compacted
+from ..sources.lake import land_snapshot, landing_folder, read_day, read_snapshot, \
+    read_source, write_by_batch, write_by_day, write_compacted
 
 RUN_TS = dt.datetime(2025, 7, 1)
 FEED = "custtable_feed"
@@ -51,7 +51,7 @@ def land_source_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """vendtrans landed as a Snappy Parquet snapshot named after the run time."""
     root = work_dir(spark, "landing")
     path = land_table(spark, data_dir, "vendtrans", RUN_TS, root)
-    return spark.read.schema(schemas.VENDTRANS).parquet(path)
+    return read_snapshot(spark, path, schemas.VENDTRANS)
 
 
 DAY = dt.date(2025, 3, 15)

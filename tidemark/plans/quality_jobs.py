@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.quality import ValidationError, reconcile
+from ..operators.quality import ValidationError, count_differences, reconcile
 from ..sources.lake import write_table
 from .control import ControlStore
 
@@ -22,10 +22,28 @@ def reconcile_tables(spark: SparkSession, source: DataFrame, target: DataFrame,
     The validation fails when any difference is found: a failed row is logged,
     and with ``fail=True`` :class:`ValidationError` is raised.
     """
-    out = write_table(reconcile(source, target, keys, columns), f"{root}/result")
+    return store_verdict(spark, reconcile(source, target, keys, columns), "reconcile", root, run_ts,
+                         fail)
+
+
+def check_copy(spark: SparkSession, source: DataFrame, copy: DataFrame, columns: Sequence[str],
+               root: str, run_ts: dt.datetime = dt.datetime(2025, 7, 1),
+               fail: bool = False) -> DataFrame:
+    """Check that a copy holds exactly its source's rows, where no column identifies a row.
+
+    The verdict is kept as in :func:`reconcile_tables`.
+    """
+    return store_verdict(spark, count_differences(source, copy, columns), "copy-check", root,
+                         run_ts, fail)
+
+
+def store_verdict(spark: SparkSession, differences: DataFrame, check: str, root: str,
+                  run_ts: dt.datetime, fail: bool) -> DataFrame:
+    """Write the differences that a check found and log whether it passed."""
+    out = write_table(differences, f"{root}/result")
     found = not out.isEmpty()
     control = ControlStore(spark, f"{root}/control")
-    control.log("reconcile", uuid.uuid4().hex, run_ts, "failed" if found else "success",
+    control.log(check, uuid.uuid4().hex, run_ts, "failed" if found else "success",
                 error="differences found" if found else None)
     if found and fail:
         raise ValidationError(f"source and target differ; see {root}/result")

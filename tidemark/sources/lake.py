@@ -2,13 +2,14 @@
 
 Writers never overwrite a folder a plan is reading: each state of a table goes
 to a new folder chosen by the caller.  Snapshot folders are named after the
-run time so a re-run with the same time replaces its own snapshot only.
+run time, and a re-run with the same time replaces its own snapshot only.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,18 +85,34 @@ def scan_json_log(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.json(path)
 
 
+SNAPSHOTS = "number int, path string"
+
+
 def land_snapshot(df: DataFrame, root: str, run_ts: dt.datetime) -> str:
-    """Write ``df`` as a Snappy Parquet snapshot under ``root/<yyyyMMddHHmmss>``.
+    """Write ``df`` as the Snappy Parquet snapshot ``root/<yyyyMMddHHmmss>``.
 
-    A run time has one snapshot: re-running with the same time keeps the
-    snapshot already landed instead of adding a second copy, and nothing is
-    deleted.
+    A run time has one snapshot: a second run with the same time replaces it.  Its rows go to a
+    new folder, and once they are complete a note beside them names that folder as the current
+    one, so readers never see half a snapshot and nothing is deleted.  Returns the snapshot's
+    folder, for :func:`read_snapshot`.
     """
+    spark = df.sparkSession
     path = f"{root.rstrip('/')}/{label_of(run_ts)}"
-    df.write.mode("ignore").option("compression", "snappy").parquet(path)
+    rows = f"{path}/rows/{uuid.uuid4().hex}"
+    df.write.option("compression", "snappy").parquet(rows)
+    earlier = read_state(spark, f"{path}/current/*", SNAPSHOTS).agg(F.max("number")).first()[0]
+    spark.createDataFrame([((earlier or 0) + 1, rows)], SNAPSHOTS).coalesce(1).write.parquet(
+        f"{path}/current/{uuid.uuid4().hex}")
     return path
 
 
+def read_snapshot(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """The current rows of a snapshot that :func:`land_snapshot` wrote."""
+    latest = spark.read.schema(SNAPSHOTS).parquet(f"{path}/current/*").agg(
+        F.max_by("path", "number")).first()[0]
+    return scan_table(spark, latest, schema=schema)
+
+
 def append_batch(df: DataFrame, root: str, batch_ts: dt.datetime,
                  column: str = "batch_ts") -> DataFrame:
     """Stamp a batch with its time and append it to ``root``."""
