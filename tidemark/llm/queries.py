@@ -10,14 +10,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, decontaminate, language, neighbours, pii, quality, records, \
-    sharding, simhash, wrappers
+from tidemark.llm import bpe, decontaminate, language, neighbours, packing, pii, quality, records, \
+    sharding, simhash, whitening, wrappers
 from tidemark.llm.workers import prepare_workers
 from tidemark.session import table_path, work_dir
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+PACKED_END_ID = 1
 SHARDS = 8
 
 
@@ -107,9 +108,8 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     definition = spark.read.text(tokenizer_path(WORD_TOKENIZER), wholetext=True).first()[0]
     path = work_dir(spark, "records")
-    ids = records.encode_words(definition, "text", END_ID)
-    records.write_records(records.in_order(docs, "doc_id", "text").withColumn("ids", ids),
-                          "doc_id", "ids", f"{path}/data")
+    records.write_texts(records.in_order(docs, "doc_id", "text"), "doc_id", "text", definition,
+                        END_ID, f"{path}/data")
     records.index_records(spark, f"{path}/data").write.parquet(f"{path}/index")
     index = records.ids_before(spark.read.parquet(f"{path}/index"))
     return index.select(F.col("record_id").alias("doc_id"), "start",
@@ -121,3 +121,33 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = quality.score_quality(_table(spark, data_dir, "documents"),
                                    _table(spark, data_dir, "labels"))
     return scored.withColumn("keep", F.coalesce(F.col("score") >= 0.5, F.lit(True)))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of all documents in sequences of at most 2048: one row per piece of a document."""
+    docs = _table(spark, data_dir, "documents")
+    definition = spark.read.text(tokenizer_path(WORD_TOKENIZER), wholetext=True).first()[0]
+    path = work_dir(spark, "packing")
+    docs.select("doc_id", records.encode_words(definition, "text", PACKED_END_ID).alias("ids")) \
+        .write.parquet(path)
+    pieces = packing.pack(spark.read.parquet(path))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", F.col("offset").cast("long").alias("offset"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector in whitened components, one row per component.
+
+    Entries are taken as whole numbers of 1/1024 above a fixed base, so sums are exact.
+    """
+    vectors = whitening.usable_vectors(_table(spark, data_dir, "embeddings"), "embedding")
+    whole = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000)
+    rows = vectors.select("vec_id", whole.alias("x"))
+    fit = whitening.fit_whitening(rows, "x")
+    found = rows.select("vec_id", fit.deviation("x").alias("far"), F.posexplode(fit.apply("x")))
+    explained = F.array(*[F.lit(float(e)) for e in fit.explained]).cast("array<double>")
+    return found.select("vec_id", (F.col("pos") + 1).alias("component"),
+                        F.lit(fit.rows).cast("long").alias("n"),
+                        F.col("far").try_cast("long").alias("deviation"),
+                        F.col("col").alias("whitened"), F.get(explained, "pos").alias("explained"),
+                        F.lit(fit.identity_error).alias("identity_error"))

@@ -10,11 +10,11 @@ only complete attempts are kept; its line feed after each record closes the fram
 from __future__ import annotations
 
 import json
+import os
 import struct
 import zlib
 from array import array
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,16 +23,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tidemark.llm.bpe import byte_letters
-
 FILE_BYTES = 16 << 20
 HEADER, CHECK = struct.Struct("<QqB"), struct.Struct("<I")
 DATA_AT = HEADER.size + CHECK.size
 NO_ID = -(1 << 63)  # stands for a missing record id
 _MASK_DELTA = 0xA282EAD8
-# Words remembered by one Python worker, in characters.
+# Half of the words remembered by one Python worker, and texts whose new words are encoded
+# together, in characters.
 CACHE_CHARS = 5_000_000
-CACHE_PIECES = 1 << 17
+TOGETHER_CHARS = 1_000_000
+SEPARATOR = "\x01"
 INDEX = "file string, offset long, record_id long, length long, n_ids long, ids_crc32 long, before long"
 
 
@@ -125,10 +125,12 @@ def read_records(spark: SparkSession, path: str, index: DataFrame) -> DataFrame:
 def ids_before(index: DataFrame) -> DataFrame:
     """``index`` with ``start``: the number of ids in all records before each one.
 
-    Files follow each other by name.  Only one row per file is summed in order.
+    Files follow each other by the number in their name, which is padded only up to a point.
+    Only one row per file is summed in order.
     """
-    totals = index.groupBy("file").agg(F.sum("n_ids").alias("file_ids"))
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    number = F.regexp_extract("file", r"/part-(\d+)[^/]*$", 1).cast("long").alias("number")
+    totals = index.groupBy("file", number).agg(F.sum("n_ids").alias("file_ids"))
+    earlier = Window.orderBy("number", "file").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select("file", F.coalesce(F.sum("file_ids").over(earlier), F.lit(0))
                            .alias("file_start"))
     return (index.join(F.broadcast(starts), "file")
@@ -146,14 +148,17 @@ def in_order(rows: DataFrame, record_id: str, text: str, file_bytes: int = FILE_
 class WordTokenizer:
     """Whole-text encoding with a byte-level tokenizer that drops white space between words.
 
-    As white space then never joins two tokens, each distinct word passes the tokenizer's
-    steps (normaliser, split pattern, merges) once and its ids are remembered.
+    As white space then never joins two tokens, a text is encoded word by word.  Words that a
+    worker has not met yet go through the tokenizer together, with a separator between them,
+    and their ids are remembered.
     """
 
     def __init__(self, definition: str):
         self.definition = definition
         self._tokenizer = None
+        # Words met since the last change of caches, and those met before it.
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._known_chars = 0
 
     def __reduce__(self):
@@ -162,50 +167,86 @@ class WordTokenizer:
     def _load(self) -> None:
         from tokenizers import Tokenizer
 
+        # Spark runs a worker for each core, so the library must not start threads of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(self.definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        spec = json.loads(self.definition)
-        self._pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self._letters = {byte: letter for letter, byte in byte_letters().items()}
-        self._piece_ids = lru_cache(CACHE_PIECES)(self._encode_piece)
-        # Special tokens, and separators that end a word only in Python, need the whole text.
-        self._whole = regex.compile("|".join(
-            [r"[\x1c-\x1f]", *(regex.escape(t["content"]) for t in spec["added_tokens"])]))
-
-    def _encode_piece(self, piece: str) -> bytes:
-        letters = piece.encode().decode("latin-1").translate(self._letters)
-        return array("I", [t.id for t in self._tokenizer.model.tokenize(letters)]).tobytes()
-
-    def _encode_word(self, word: str) -> bytes:
-        pieces = self._pieces.findall(self._tokenizer.normalizer.normalize_str(word))
-        ids = self._known[word] = b"".join(map(self._piece_ids, pieces))
-        self._known_chars += len(word)
-        return ids
-
-    def encode(self, text: str | None) -> bytes:
-        """Little-endian unsigned 32-bit ids of a whole text; a missing text has none."""
-        if not text:
-            return b""
+        self._separator_id, = self._whole_ids(SEPARATOR)
+        # Texts with one of these are encoded as a whole: special tokens, the separator itself,
+        # and separators that end a word only in Python.
+        self._whole = [t["content"] for t in json.loads(self.definition)["added_tokens"]]
+        self._whole += [SEPARATOR, *"\x1c\x1d\x1e\x1f"]
+
+    def _whole_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _learn(self, words: list[str]) -> None:
+        ids = np.array(self._whole_ids(f" {SEPARATOR} ".join(words)), "<u4")
+        ends = (4 * np.flatnonzero(ids == self._separator_id)).tolist()
+        data = ids.tobytes()
+        self._known.update(zip(words, [data[a:b] for a, b in zip(
+            [0, *(e + 4 for e in ends)], [*ends, len(data)])]))
+        self._known_chars += sum(map(len, words))
+
+    def _encode_some(self, texts: list[str]) -> list[bytes]:
+        words = [None if any(mark in t for mark in self._whole) else t.split() for t in texts]
+        if self._known_chars > CACHE_CHARS:
+            self._older, self._known, self._known_chars = self._known, {}, 0
+        new = set().union(*filter(None, words)).difference(self._known)
+        seen = new.intersection(self._older)
+        self._known.update((w, self._older[w]) for w in seen)
+        self._known_chars += sum(map(len, seen))
+        if len(new) > len(seen):
+            self._learn(list(new - seen))
+        known = self._known.__getitem__
+        return [array("I", self._whole_ids(t)).tobytes() if w is None else b"".join(map(known, w))
+                for t, w in zip(texts, words)]
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Little-endian unsigned 32-bit ids of whole texts; a missing text has none."""
         if self._tokenizer is None:
             self._load()
-        if self._whole.search(text):
-            return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        if self._known_chars > CACHE_CHARS:
-            self._known.clear()
-            self._known_chars = 0
-        known, new = self._known, self._encode_word
-        return b"".join([known[w] if w in known else new(w) for w in text.split()])
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(text or "")
+            size += len(waiting[-1])
+            if size > TOGETHER_CHARS:
+                yield from self._encode_some(waiting)
+                waiting, size = [], 0
+        yield from self._encode_some(waiting)
+
+
+def _shared_tokenizer(definition: str):
+    return SparkSession.active().sparkContext.broadcast(WordTokenizer(definition))
 
 
 def encode_words(definition: str, text: Column | str, end_id: int | None = None) -> Column:
     """Token ids of each text as binary, with ``end_id`` appended where one is given."""
-    shared = SparkSession.active().sparkContext.broadcast(WordTokenizer(definition))
+    shared = _shared_tokenizer(definition)
     end = b"" if end_id is None else CHECK.pack(end_id)
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([shared.value.encode(t) + end for t in texts], dtype=object)
+            yield pd.Series([ids + end for ids in shared.value.encode(texts)], dtype=object)
 
     return encode(text)
+
+
+def write_texts(rows: DataFrame, record_id: str, text: str, definition: str, end_id: int, path: str
+                ) -> None:
+    """Encode the texts of ``rows`` and write them as records in the order of the rows.
+
+    Ids are encoded and framed in one function, so that each task needs one Python worker.
+    """
+    shared, end = _shared_tokenizer(definition), CHECK.pack(end_id)
+
+    @F.pandas_udf("binary")
+    def framed(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for names, texts in batches:
+            yield pd.Series([frame(n, ids + end) for n, ids in zip(
+                names, shared.value.encode(texts))], dtype=object)
+
+    known = F.coalesce(F.col(record_id), F.lit(NO_ID))
+    rows.select(framed(known, text).cast("string")).write.text(path)
