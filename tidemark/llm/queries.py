@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, decontaminate, language, neighbours, packing, pii, quality, records, \
-    sharding, simhash, whitening, wrappers
+from tidemark.llm import bpe, collocations, decontaminate, language, neighbours, packing, pii, \
+    quality, records, sharding, simhash, whitening, wrappers
 from tidemark.llm.workers import prepare_workers
 from tidemark.session import table_path, work_dir
 
@@ -151,3 +151,8 @@ def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.col("far").try_cast("long").alias("deviation"),
                         F.col("col").alias("whitened"), F.get(explained, "pos").alias("explained"),
                         F.lit(fit.identity_error).alias("identity_error"))
+
+
+def collocations_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return collocations.mine_collocations(_table(spark, data_dir, "documents"))
