@@ -2,6 +2,7 @@
 
 import numpy as np
 import xxhash
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -132,3 +133,12 @@ def test_documents_without_language_labels_stay(spark, sf001):
                                  "doc_id long, text string, lang string")
     kept = corpus_pipeline.identify_languages(spark, docs, sf001).collect()
     assert [tuple(r) for r in kept] == [(1, "some words", None)]
+
+
+def test_quality_is_scored_after_observed_queries(spark, sf001):
+    """A session that has observed metrics cannot be sent to executors with a fitted model."""
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    docs, labels = [spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels")]
+    scores = quality.score_quality(docs, labels)
+    assert seen.get == {"n": 3} and scores.where("score BETWEEN 0 AND 1").count() == docs.count()

@@ -7,8 +7,8 @@ step, fitted on labels neither has seen, weighs both views into one calibrated s
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 ROUNDS = 3
 SURE = 0.95
-# At most this many labelled and as many unlabelled documents are trained on.
+# At most this many labelled documents are trained on; unlabelled ones all take part.
 SAMPLE_DOCS = 20_000
 TEXT_VIEW = ("letters", "capitals", "digits", "signs", "word_length", "variety", "repeats",
              "line_variety")
@@ -47,12 +47,24 @@ def _classifier(inputs: list[str], view: str, label: str) -> Pipeline:
         FeatureHasher(inputCols=inputs, outputCol=f"{view}_features", numFeatures=256)
         if view == "page" else VectorAssembler(inputCols=inputs, outputCol=f"{view}_features"),
         LogisticRegression(featuresCol=f"{view}_features", labelCol=label, regParam=1e-3,
-                           rawPredictionCol=f"{view}_raw", probabilityCol=f"{view}_chance",
-                           predictionCol=f"{view}_class", maxIter=50)])
+                           maxIter=50)])
 
 
-def _chance(view: str) -> Column:
-    return vector_to_array(f"{view}_chance")[1]
+def _probability(model: LogisticRegressionModel, features: str) -> Column:
+    """The chance of class 1, from the fitted coefficients alone.
+
+    A fitted model also holds its training session, which cannot always be sent to executors.
+    """
+    weights = F.array(*[F.lit(float(w)) for w in model.coefficients])
+    terms = F.zip_with(vector_to_array(features), weights, lambda x, w: x * w)
+    return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(float(model.intercept)), lambda a, b: a + b)))
+
+
+def _scored(rows: DataFrame, fitted: PipelineModel, view: str) -> DataFrame:
+    """``rows`` with ``<view>_says``, the chance of good quality that a view sees."""
+    features, model = fitted.stages
+    return features.transform(rows).withColumn(
+        f"{view}_says", _probability(model, f"{view}_features")).drop(f"{view}_features")
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -75,23 +87,19 @@ def score_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
     joined = views.join(known, F.col("doc_id") == F.col("labelled_id"), "left").withColumn(
         "turn", turn)
     labelled = joined.where("label IS NOT NULL").orderBy("turn").limit(sample_docs)
-    pool = joined.where("label IS NULL").orderBy("turn").limit(sample_docs)
-    sample = labelled.union(pool).checkpoint()
+    labelled = labelled.checkpoint()
     held_out = F.pmod("turn", F.lit(4)) == 0
-    train = sample.where(F.col("label").isNotNull() & ~held_out)
-    check = sample.where(F.col("label").isNotNull() & held_out)
+    train, check = labelled.where(~held_out), labelled.where(held_out)
     if min(x.select("label").distinct().count() for x in (train, check)) < 2:
         return views.select("doc_id", F.lit(None).cast("double").alias("score"))
 
     # Each view learns from the labels and from what the other view was sure of last round.
-    pool = sample.where("label IS NULL")
+    pool = joined.where("label IS NULL").checkpoint()
     for_text = for_page = train
     for _ in range(rounds):
         by_text = _classifier(list(TEXT_VIEW), "text", "label").fit(for_text)
         by_page = _classifier(page, "page", "label").fit(for_page)
-        guessed = by_page.transform(by_text.transform(pool)).select(
-            *pool.columns, _chance("text").alias("text_says"), _chance("page").alias("page_says")
-        ).checkpoint()
+        guessed = _scored(_scored(pool, by_text, "text"), by_page, "page").checkpoint()
 
         def told(view: str) -> DataFrame:
             says = F.col(f"{view}_says")
@@ -101,12 +109,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
         for_text, for_page = train.union(told("page")), train.union(told("text"))
 
     def both(rows: DataFrame) -> DataFrame:
-        seen = by_page.transform(by_text.transform(rows))
-        odds = [F.log((_chance(v) + 1e-6) / (1 - _chance(v) + 1e-6)).alias(f"{v}_odds")
+        seen = _scored(_scored(rows, by_text, "text"), by_page, "page")
+        odds = [F.log((F.col(f"{v}_says") + 1e-6) / (1 - F.col(f"{v}_says") + 1e-6)).alias(f"{v}_odds")
                 for v in ("text", "page")]
         return VectorAssembler(inputCols=["text_odds", "page_odds"], outputCol="odds").transform(
             seen.select("*", *odds))
 
     weigh = LogisticRegression(featuresCol="odds", labelCol="label").fit(both(check))
-    return weigh.transform(both(views)).select(
-        "doc_id", vector_to_array("probability")[1].alias("score"))
+    return both(views).select("doc_id", _probability(weigh, "odds").alias("score"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
 import zlib
 from array import array
@@ -18,7 +19,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -30,9 +30,13 @@ NO_ID = -(1 << 63)  # stands for a missing record id
 _MASK_DELTA = 0xA282EAD8
 # Half of the words remembered by one Python worker, and texts whose new words are encoded
 # together, in characters.
-CACHE_CHARS = 5_000_000
-TOGETHER_CHARS = 1_000_000
+CACHE_CHARS = 2_500_000
+TOGETHER_CHARS = 2_000_000
 SEPARATOR = "\x01"
+# How the tokenizer cuts words into pieces, for words of plain Latin letters and ASCII signs only.
+PLAIN = re.compile(r"[!-~\u00c0-\u024f]+")
+PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+|\n")
+WORD_END = "</w>"
 INDEX = "file string, offset long, record_id long, length long, n_ids long, ids_crc32 long, before long"
 
 
@@ -148,9 +152,9 @@ def in_order(rows: DataFrame, record_id: str, text: str, file_bytes: int = FILE_
 class WordTokenizer:
     """Whole-text encoding with a byte-level tokenizer that drops white space between words.
 
-    As white space then never joins two tokens, a text is encoded word by word.  Words that a
-    worker has not met yet go through the tokenizer together, with a separator between them,
-    and their ids are remembered.
+    As white space then never joins two tokens, a text is encoded word by word.  What a worker
+    has not met yet goes through the tokenizer together, and its ids are remembered.  Plain
+    words are cut into pieces first, since many of them differ only in their punctuation.
     """
 
     def __init__(self, definition: str):
@@ -173,6 +177,9 @@ class WordTokenizer:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._separator_id, = self._whole_ids(SEPARATOR)
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
+        self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         # Texts with one of these are encoded as a whole: special tokens, the separator itself,
         # and separators that end a word only in Python.
         self._whole = [t["content"] for t in json.loads(self.definition)["added_tokens"]]
@@ -181,13 +188,39 @@ class WordTokenizer:
     def _whole_ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _learn(self, words: list[str]) -> None:
+    def _remember(self, words: list[str], ids: list[bytes]) -> None:
+        self._known.update(zip(words, ids))
+        self._known_chars += sum(map(len, words))
+
+    def _learn_apart(self, words: list[str]) -> None:
+        """Encode words with a separator between them."""
         ids = np.array(self._whole_ids(f" {SEPARATOR} ".join(words)), "<u4")
         ends = (4 * np.flatnonzero(ids == self._separator_id)).tolist()
         data = ids.tobytes()
-        self._known.update(zip(words, [data[a:b] for a, b in zip(
-            [0, *(e + 4 for e in ends)], [*ends, len(data)])]))
-        self._known_chars += sum(map(len, words))
+        self._remember(words, [data[a:b] for a, b in zip([0, *(e + 4 for e in ends)],
+                                                         [*ends, len(data)])])
+
+    def _learn(self, words: list[str]) -> None:
+        plain = [w for w in words if PLAIN.fullmatch(w)]
+        if len(plain) < len(words):
+            self._learn_apart(list(set(words).difference(plain)))
+        found = PIECES.findall("\n".join([*plain, ""]).lower())
+        new = list(set(found).difference(self._known, "\n"))
+        if new:
+            # The last token of each piece marks its end.
+            ids = np.array(self._whole_ids(" ".join(new)), "<u4")
+            ends = (4 * np.flatnonzero(self._ends[ids]) + 4).tolist()
+            if len(ends) != len(new):
+                return self._learn_apart(plain)
+            data = ids.tobytes()
+            self._remember(new, [data[a:b] for a, b in zip([0, *ends], ends)])
+        known, ids, start = self._known, [], 0
+        pieces = [known.get(p) for p in found]
+        for end, piece in enumerate(pieces):
+            if piece is None:  # the end of a word
+                ids.append(b"".join(pieces[start:end]))
+                start = end + 1
+        self._remember(plain, ids)
 
     def _encode_some(self, texts: list[str]) -> list[bytes]:
         words = [None if any(mark in t for mark in self._whole) else t.split() for t in texts]
