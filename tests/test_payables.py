@@ -18,6 +18,7 @@ CASES = [
     (P.tier_open_at_cutoff, P.TIER_SQL[3]),
     (P.tier_approved_late, P.TIER_SQL[4]),
     (P.unapproved_invoices_report, P.UNAPPROVED_INVOICES_SQL),
+    (P.vendor_balances_over_time, P.VENDOR_BALANCES_SQL),
 ]
 
 
@@ -38,7 +39,8 @@ def test_tiers_disjoint_and_nonzero(spark, sf01):
 def test_month_end_matches_single_calls(spark, sf001):
     src = P.Sources(spark, sf001)
     calls = [P.Call("C1", dt.date(2024, 12, 31), dt.date(2025, 1, 30)),
-             P.Call("C2", dt.date(2025, 3, 31), dt.date(2025, 4, 30))]
+             P.Call("C2", dt.date(2025, 3, 31), dt.date(2025, 4, 30)),
+             P.Call(None, dt.date(2025, 1, 31), dt.date(2025, 3, 2))]
     both = P.report_for(src, calls)
     for i, c in enumerate(calls):
         one = P.report_for(src, [c]).drop(*P.CALL)

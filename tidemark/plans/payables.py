@@ -1,13 +1,14 @@
 """Accounts-payable report of supplier invoices not approved at a cut-off date.
 
 The report is one Spark plan over the curated ERP tables.  A *call* is a set
-of parameters (company, cut-off date, due-date bound).  Instead of literals,
-every intermediate carries the parameters of its call as columns
-(``p_company``, ``p_cutoff``, ``p_due_to``), so one plan answers many calls at
-once and rows of different calls never mix: a single report is the same plan
-with one call.  Rows are paired with the calls they concern by exploding an
-array of parameter structs, filtered on the row's company where a step is
-company-specific, so a row is copied only to the calls that read it.
+of parameters (company, cut-off date, due-date bound), and one plan answers many
+calls at once: a single report is the same plan with one call.
+
+Totals up to a cut-off are running sums over the cut-offs: a transaction is added
+once, at the first cut-off after it closed, and a total is kept as one row for the
+run of cut-offs over which it stays the same.  Only a transaction that makes its
+voucher a candidate gets a row per call, with the call's parameters as columns
+(``p_company``, ``p_cutoff``, ``p_due_to``), so rows of different calls never mix.
 
 Text keys (voucher, company, invoice, account) are right-trimmed on input, as
 the source database ignores trailing spaces in comparisons.  Comparisons stay
@@ -28,8 +29,9 @@ Steps, per call:
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,6 +39,7 @@ from pyspark.sql.types import DecimalType
 
 from ..functions.money import round_cents
 from ..functions.text import ltrim_spaces, present, rtrim_spaces
+from ..functions.timefn import ts_lit
 from ..sources.lake import read_source
 
 CALL = ["p_call", "p_company", "p_cutoff", "p_due_to"]
@@ -100,23 +103,20 @@ def _call_struct(i: int, c: Call) -> Column:
                     F.lit(c.due_to).cast("date").alias("p_due_to"))
 
 
-def with_calls(df: DataFrame, calls: Sequence[Call], company: Column | None = None,
-               cutoffs_only: bool = False) -> DataFrame:
-    """Pair each row with the calls that read it.
+def _call_array(calls: Sequence[Call]) -> Column:
+    return F.array(*[_call_struct(i, c) for i, c in enumerate(calls)])
 
-    With ``company``, a row goes only to calls for that company (or for every
-    company).  With ``cutoffs_only``, one copy per distinct cut-off is made and
-    only ``p_cutoff`` is added, for steps that do not depend on the company.
-    """
-    if cutoffs_only:
-        cutoffs = sorted({c.cutoff for c in calls})
-        arr = F.array(*[F.lit(t).cast("date") for t in cutoffs])
-        return df.withColumn("p_cutoff", F.explode(arr))
-    arr = F.array(*[_call_struct(i, c) for i, c in enumerate(calls)])
-    if company is not None:
-        arr = F.filter(arr, lambda p: p["p_company"].isNull() | (p["p_company"] == company))
-    return df.select("*", F.explode(arr).alias("__call")).select(
-        "*", *[F.col("__call." + c).alias(c) for c in CALL]).drop("__call")
+
+def for_calls(df: DataFrame, calls: Sequence[Call], applies: Callable[[Column], Column]
+              ) -> DataFrame:
+    """A copy of each row for every call that ``applies`` accepts, with its parameters."""
+    found = df.select("*", F.explode(F.filter(_call_array(calls), applies)).alias("__call"))
+    return found.select("*", *[F.col("__call." + c).alias(c) for c in CALL]).drop("__call")
+
+
+def cutoff_array(cutoffs: Iterable[dt.date]) -> Column:
+    """The distinct cut-offs as an array, earliest first."""
+    return F.array(*[F.lit(t).cast("date") for t in sorted(set(cutoffs))])
 
 
 def _midnight(d: Column) -> Column:
@@ -127,13 +127,15 @@ def not_excluded(c: Column, s: Settings) -> Column:
     return ~c.isin(list(s.excluded)) if s.excluded else F.lit(True)
 
 
-def ledger_lines_for(src: Sources, calls: Sequence[Call], s: Settings) -> DataFrame:
-    """Each call's company ledger lines: header dates, amounts rounded to cents."""
+def ledger_lines_for(src: Sources, companies: Iterable[str | None], s: Settings) -> DataFrame:
+    """Ledger lines of some companies (None: of all): header dates, amounts rounded to cents."""
     h = src.headers.where(not_excluded(F.col("subledgervoucherdataareaid"), s))
-    h = with_calls(h, calls, company=F.col("subledgervoucherdataareaid"))
+    wanted = set(companies)
+    if None not in wanted:
+        h = h.where(F.col("subledgervoucherdataareaid").isin(sorted(wanted)))
     joined = src.lines.join(h, src.lines["generaljournalentry"] == h["recid"])
     return joined.select(
-        *CALL, src.lines["recid"].alias("recid"),
+        src.lines["recid"].alias("recid"),
         F.col("subledgervoucher").alias("voucher"),
         F.to_date("accountingdate").alias("accountdate"),
         F.to_date("documentdate").alias("documentdate"),
@@ -155,26 +157,34 @@ def vendor_vouchers_for(src: Sources, s: Settings) -> DataFrame:
     ).select(jl["dataareaid"].alias("dataareaid"), jl["voucher"].alias("voucher")).distinct()
 
 
-def paid_vouchers_for(src: Sources, calls: Sequence[Call], s: Settings) -> DataFrame:
-    """Per cut-off: totals by journal and invoice voucher paid before it."""
+def totals_by_cutoff(closed: DataFrame, keys: Sequence[str], cutoffs: Iterable[dt.date]
+                     ) -> DataFrame:
+    """Totals of ``amountmst`` by ``keys`` over the rows that closed before each cut-off.
+
+    One row for each run of cut-offs with the same ``total``: from ``since`` to before
+    ``until``, which is NULL for the last run.
+    """
+    since = F.array_min(F.filter(cutoff_array(cutoffs), lambda t: F.col("closed") < _midnight(t)))
+    added = (closed.withColumn("since", since).where(F.col("since").isNotNull())
+             .groupBy(*keys, "since").agg(F.sum("amountmst").alias("added")))
+    run = Window.partitionBy(*keys).orderBy("since")
+    return added.select(*keys, "since", F.lead("since").over(run).alias("until"),
+                        F.sum("added").over(run).alias("total"))
+
+
+def paid_vouchers_for(src: Sources, cutoffs: Iterable[dt.date], s: Settings) -> DataFrame:
+    """Totals by journal and invoice voucher paid before each cut-off."""
     pay = src.journal_lines.where(F.col("voucher").startswith(s.payment_prefix)).select(
         "journalnum", "vendtransid")
-    vt = with_calls(src.vendtrans.select("recid", "voucher", "amountmst", "closed"), calls,
-                    cutoffs_only=True).where(F.col("closed") < _midnight(F.col("p_cutoff")))
-    joined = pay.join(vt, pay["vendtransid"] == vt["recid"])
-    return joined.groupBy("p_cutoff", "journalnum", "voucher").agg(
-        round_cents(F.sum("amountmst")).alias("value"))
+    vt = src.vendtrans.select("recid", "voucher", "amountmst", "closed")
+    return totals_by_cutoff(pay.join(vt, pay["vendtransid"] == vt["recid"]),
+                            ["journalnum", "voucher"], cutoffs)
 
 
-def invoice_balances_for(src: Sources, calls: Sequence[Call], s: Settings) -> DataFrame:
-    """Per cut-off: non-zero balances by invoice and vendor closed before it."""
-    vt = src.vendtrans.where(present(F.col("invoice"))).select(
-        "invoice", "accountnum", "amountmst", "closed")
-    vt = with_calls(vt, calls, cutoffs_only=True).where(
-        F.col("closed") < _midnight(F.col("p_cutoff")))
-    return (vt.groupBy("p_cutoff", "invoice", "accountnum").agg(F.sum("amountmst").alias("total"))
-            .where(F.col("total") != 0)
-            .select("p_cutoff", "invoice", "accountnum", round_cents(F.col("total")).alias("value")))
+def invoice_balances_for(src: Sources, cutoffs: Iterable[dt.date]) -> DataFrame:
+    """Non-zero balances by invoice and vendor closed before each cut-off."""
+    return totals_by_cutoff(src.vendtrans.where(present(F.col("invoice"))),
+                            ["invoice", "accountnum"], cutoffs).where(F.col("total") != 0)
 
 
 def _tier_rows(vt: DataFrame) -> DataFrame:
@@ -229,79 +239,84 @@ def _group_tiers(df: DataFrame, keys: Sequence[str], conditions: dict) -> DataFr
                       F.col("__t.tier").alias("tier"))
 
 
-def _calls_by_cutoff(df: DataFrame, calls: Sequence[Call]) -> DataFrame:
-    """Copy per-cut-off rows to every call with that cut-off."""
-    arr = F.array(*[_call_struct(i, c) for i, c in enumerate(calls)])
-    arr = F.filter(arr, lambda p: p["p_cutoff"] == F.col("p_cutoff"))
-    return df.select("*", F.explode(arr).alias("__call")).select(
-        *[F.col(c) for c in df.columns if c != "p_cutoff"],
-        *[F.col("__call." + c).alias(c) for c in CALL])
-
-
 def voucher_tiers_for(src: Sources, calls: Sequence[Call], s: Settings,
-                      paid: DataFrame | None = None,
-                      balances: DataFrame | None = None) -> DataFrame:
-    """Every call's candidate vouchers, each in the first tier that accepts it.
+                      last: int = 4) -> DataFrame:
+    """Every call's candidate vouchers, each in the first tier up to ``last`` that accepts it.
 
     Exclusion of earlier tiers is on the grouping key (voucher), so computing
     the tiers independently and keeping the lowest tier per call and voucher
-    gives the same sets as applying the tiers in sequence.  Paid vouchers are
-    removed with anti joins, which ignore NULL vouchers.
+    gives the same sets as applying the tiers in sequence.  NULL vouchers are never paid.
     """
-    paid = paid if paid is not None else paid_vouchers_for(src, calls, s)
-    balances = balances if balances is not None else invoice_balances_for(src, calls, s)
+    cutoffs = [c.cutoff for c in calls]
     # Both sets are read by several tiers; they are written once to the shared
     # checkpoint folder rather than recomputed from the source tables by each.
-    paid_keys = paid.select("p_cutoff", "voucher").distinct().checkpoint()
-    balances = balances.checkpoint()
-    T = F.col("p_cutoff")
-    base = _tier_rows(src.vendtrans)
+    paid = paid_vouchers_for(src, cutoffs, s).groupBy("voucher").agg(
+        F.min("since").alias("paid_since")).checkpoint()
+    balances = invoice_balances_for(src, cutoffs).select("invoice", "since", "until").checkpoint()
+    base = _tier_rows(src.vendtrans).join(paid, "voucher", "left")
+    A, S = F.col("A"), F.col("S")
+
+    def unpaid(t: Column) -> Column:
+        return F.col("paid_since").isNull() | (t < F.col("paid_since"))
+
+    # Tiers 1 and 2 read a company's own transactions, once per vendor with a closed balance
+    # of the same invoice.  Only rows with an invoice can meet a balance, so rows without one
+    # are dropped before the join rather than shuffled to a single partition.
+    own = base.where(not_excluded(F.col("dataareaid"), s) & present(F.col("invoice"))
+                     & (F.col("accountingevent") == 0)).join(balances, "invoice")
+
+    def of_call(p: Column) -> Column:
+        t = p["p_cutoff"]
+        return ((p["p_company"].isNull() | (p["p_company"] == F.col("dataareaid"))) & unpaid(t)
+                & (F.col("since") <= t) & (F.col("until").isNull() | (t < F.col("until"))))
 
     # Tier 1: posted to the ledger after approval; settled at the cut-off or
     # approved after it.  Each header joins with its number of ledger lines
     # (counted once per header), so the total inflated by the lines is the
     # amount times that count, without joining every line.
-    # Only rows with an invoice can meet a balance, so rows without one are
-    # dropped before the joins rather than shuffled to a single partition.
-    own = with_calls(base.where(not_excluded(F.col("dataareaid"), s) & present(F.col("invoice"))),
-                     calls, company=F.col("dataareaid"))
     line_counts = src.lines.groupBy(F.col("generaljournalentry").alias("h_recid")).agg(
         F.count(F.lit(1)).alias("n_lines"))
     hdr = src.headers.select(F.col("recid").alias("h_recid"), "subledgervoucher",
                              "subledgervoucherdataareaid", "accountingdate") \
         .join(line_counts, "h_recid")
-    t1 = (own.join(hdr, (own["voucher"] == hdr["subledgervoucher"])
-                   & (own["dataareaid"] == hdr["subledgervoucherdataareaid"]))
-          .join(balances.select("p_cutoff", "invoice"), ["p_cutoff", "invoice"])
-          .where((F.to_date("accountingdate") > F.col("A"))
-                 & ((F.col("S") == T) | (F.col("A") > T)) & (F.col("accountingevent") == 0))
-          .withColumn("amountmst", F.col("amountmst") * F.col("n_lines")))
-    t1 = _group_tier(t1.join(paid_keys, ["p_cutoff", "voucher"], "left_anti"), CALL, 1)
+    posted = (own.join(hdr, (own["voucher"] == hdr["subledgervoucher"])
+                       & (own["dataareaid"] == hdr["subledgervoucherdataareaid"]))
+              .where(F.to_date("accountingdate") > A)
+              .withColumn("amountmst", F.col("amountmst") * F.col("n_lines")))
+    tiers = [_group_tier(for_calls(posted, calls, lambda p: of_call(p) & (
+        (S == p["p_cutoff"]) | (A > p["p_cutoff"]))), CALL, 1)]
 
     # Tier 2: a closed invoice balance; settled by the cut-off or approved after it.
-    t2 = (own.join(balances.select("p_cutoff", "invoice"), ["p_cutoff", "invoice"])
-          .where(((F.col("S") <= T) | (F.col("A") > T)) & (F.col("accountingevent") == 0)))
-    t2 = _group_tier(t2.join(paid_keys, ["p_cutoff", "voucher"], "left_anti"), CALL, 2)
+    if last >= 2:
+        tiers.append(_group_tier(for_calls(own, calls, lambda p: of_call(p) & (
+            (S <= p["p_cutoff"]) | (A > p["p_cutoff"]))), CALL, 2))
 
     # Tiers 3 and 4 read the same rows of any company, so one aggregation per
     # cut-off and voucher computes both.  Tier 3: dated by the cut-off, open at
     # it or approved after it, not paid.  Tier 4: approved after the cut-off,
     # whatever the event and payment.
-    any_co = with_calls(base, calls, cutoffs_only=True).join(
-        paid_keys.withColumn("__paid", F.lit(True)), ["p_cutoff", "voucher"], "left")
-    c3 = (((F.col("S") >= T) | (F.col("A") > T)) & (F.col("transdate") <= _midnight(T))
-          & (F.col("accountingevent") == 0) & F.col("__paid").isNull())
-    c4 = F.col("A") > T
-    t34 = _group_tiers(any_co, ["p_cutoff"], {3: c3, 4: c4})
-    t3 = t34.where(F.col("tier") == 3)
-    t4 = t34.where(F.col("tier") == 4)
+    if last >= 3:
+        def open_at(t: Column) -> Column:
+            return (((S >= t) | (A > t)) & (F.col("transdate") <= _midnight(t))
+                    & (F.col("accountingevent") == 0) & unpaid(t))
+
+        rules = {3: open_at, 4: lambda t: A > t}
+        rules = {k: rule for k, rule in rules.items() if k <= last}
+
+        def candidate(t: Column) -> Column:
+            return reduce(Column.__or__, [F.coalesce(r(t), F.lit(False)) for r in rules.values()])
+
+        any_company = base.withColumn("p_cutoff", F.explode(F.filter(
+            cutoff_array(cutoffs), candidate)))
+        grouped = _group_tiers(any_company, ["p_cutoff"],
+                               {k: rule(F.col("p_cutoff")) for k, rule in rules.items()})
+        at = grouped.withColumnRenamed("p_cutoff", "__at")
+        tiers.append(for_calls(at, calls, lambda p: p["p_cutoff"] == F.col("__at")))
 
     cols = CALL + TIER_COLUMNS + ["tier"]
-    tiers = (t1.select(*cols).unionByName(t2.select(*cols))
-             .unionByName(_calls_by_cutoff(t3, calls).select(*cols))
-             .unionByName(_calls_by_cutoff(t4, calls).select(*cols)))
+    found = reduce(DataFrame.unionByName, [t.select(*cols) for t in tiers])
     first = Window.partitionBy(*CALL, "voucher").orderBy("tier")
-    return tiers.withColumn("__rn", F.row_number().over(first)).where("__rn = 1").drop("__rn")
+    return found.withColumn("__rn", F.row_number().over(first)).where("__rn = 1").drop("__rn")
 
 
 def report_for(src: Sources, calls: Sequence[Call], s: Settings = DEFAULT_SETTINGS,
@@ -312,9 +327,15 @@ def report_for(src: Sources, calls: Sequence[Call], s: Settings = DEFAULT_SETTIN
     since each dimension row joins every ledger line of the voucher;
     ``collapse_dimensions`` keeps one name per voucher (the smallest) instead.
     """
-    L = ledger_lines_for(src, calls, s)
+    # Lines are added up by voucher and date before they meet the calls.
+    L = (ledger_lines_for(src, [c.company for c in calls], s)
+         .where(F.col("ledgeraccount").like(f"%{s.account_text}%")
+                & F.col("voucher").startswith(s.invoice_prefix))
+         .groupBy("voucher", "dataareaid", "accountdate").agg(
+             F.max("documentdate").alias("documentdate"), F.min("currencycode").alias("currencycode"),
+             F.sum("amountcur").alias("amountcur"), F.sum("amountmst").alias("amountmst")))
     V = voucher_tiers_for(src, calls, s).select(
-        "p_call", "voucher", "dataareaid", F.col("accountnum").alias("v_accountnum"),
+        *CALL, "voucher", "dataareaid", F.col("accountnum").alias("v_accountnum"),
         F.col("invoice").alias("v_invoice"), F.col("approveddate").alias("v_approved"),
         F.col("duedate").alias("v_duedate"))
     vend = src.vendors.select(F.col("accountnum").alias("v_accountnum"),
@@ -328,11 +349,9 @@ def report_for(src: Sources, calls: Sequence[Call], s: Settings = DEFAULT_SETTIN
         first = Window.partitionBy("voucher", "dataareaid").orderBy("ledgerdimensionname")
         dims = dims.withColumn("__rn", F.row_number().over(first)).where("__rn = 1").drop("__rn")
 
-    L = L.where(F.col("ledgeraccount").like(f"%{s.account_text}%")
-                & (F.col("accountdate") <= F.col("p_cutoff"))
-                & (F.col("p_company").isNull() | (F.col("dataareaid") == F.col("p_company")))
-                & F.col("voucher").startswith(s.invoice_prefix))
-    j = (L.join(V, ["p_call", "voucher", "dataareaid"])
+    j = (L.join(V, ["voucher", "dataareaid"])
+         .where((F.col("accountdate") <= F.col("p_cutoff"))
+                & (F.col("p_company").isNull() | (F.col("dataareaid") == F.col("p_company"))))
          .where(F.col("v_duedate") <= F.col("p_due_to"))
          .join(vend, ["v_accountnum", "dataareaid"])
          .join(party, "party", "left")
@@ -359,7 +378,7 @@ def report_for(src: Sources, calls: Sequence[Call], s: Settings = DEFAULT_SETTIN
 
 def ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company C1's ledger lines for the report."""
-    return ledger_lines_for(Sources(spark, data_dir), [DEFAULT_CALL], DEFAULT_SETTINGS).drop(*CALL)
+    return ledger_lines_for(Sources(spark, data_dir), [DEFAULT_CALL.company], DEFAULT_SETTINGS)
 
 
 def vendor_vouchers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,25 +388,25 @@ def vendor_vouchers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paid_vouchers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice vouchers paid through payment journals before the cut-off."""
-    return paid_vouchers_for(Sources(spark, data_dir), [DEFAULT_CALL], DEFAULT_SETTINGS).drop(
-        "p_cutoff")
+    paid = paid_vouchers_for(Sources(spark, data_dir), [DEFAULT_CALL.cutoff], DEFAULT_SETTINGS)
+    return paid.select("journalnum", "voucher", round_cents(F.col("total")).alias("value"))
 
 
 def invoice_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-zero invoice balances closed before the cut-off."""
-    return invoice_balances_for(Sources(spark, data_dir), [DEFAULT_CALL], DEFAULT_SETTINGS).drop(
-        "p_cutoff")
+    found = invoice_balances_for(Sources(spark, data_dir), [DEFAULT_CALL.cutoff])
+    return found.select("invoice", "accountnum", round_cents(F.col("total")).alias("value"))
 
 
-def voucher_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def voucher_tiers(spark: SparkSession, data_dir: str, last: int = 4) -> DataFrame:
     """Candidate vouchers with the first tier that accepts each."""
-    return voucher_tiers_for(Sources(spark, data_dir), [DEFAULT_CALL], DEFAULT_SETTINGS).select(
-        *TIER_COLUMNS, "tier")
+    return voucher_tiers_for(Sources(spark, data_dir), [DEFAULT_CALL], DEFAULT_SETTINGS,
+                             last).select(*TIER_COLUMNS, "tier")
 
 
 def _tier(k: int):
     def q(spark: SparkSession, data_dir: str) -> DataFrame:
-        return voucher_tiers(spark, data_dir).where(F.col("tier") == k).select(*TIER_COLUMNS)
+        return voucher_tiers(spark, data_dir, k).where(F.col("tier") == k).select(*TIER_COLUMNS)
     return q
 
 
@@ -433,6 +452,56 @@ def month_end_payables(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(F.col("p_cutoff").alias("cutoff"), *REPORT_COLUMNS)
 
 
+BALANCES_FIRST, BALANCES_LAST = dt.date(2024, 1, 1), dt.date(2025, 6, 1)
+NEVER_CLOSED = dt.datetime(1900, 1, 1)
+
+
+def vendor_balances_for(transactions: DataFrame, cutoffs: Iterable[dt.date]) -> DataFrame:
+    """What was owed to each vendor at midnight of each cut-off, and what was overdue.
+
+    Transactions that are open, and overdue, at the same cut-offs are added up first.  Only
+    these sums are copied to their cut-offs, and a vendor has no more of them than there are
+    runs of cut-offs, however many transactions it has.
+    """
+    days = F.transform(cutoff_array(cutoffs), _midnight)
+    is_open = F.filter(days, lambda t: (F.col("transdate") <= t) & (
+        (F.col("closed") == ts_lit(NEVER_CLOSED)) | (F.col("closed") >= t)))
+    sums = (transactions.select("dataareaid", "accountnum", "amountmst", "duedate",
+                                is_open.alias("open_at"))
+            .where(F.size("open_at") > 0)
+            .withColumn("overdue_from", F.array_min(
+                F.filter("open_at", lambda t: F.col("duedate") < t)))
+            .groupBy("dataareaid", "accountnum", "open_at", "overdue_from").agg(
+                F.count(F.lit(1)).alias("items"), F.sum("amountmst").alias("amount"),
+                F.min("duedate").alias("due")))
+    overdue = F.when(F.col("at") >= F.col("overdue_from"), F.col("amount"))
+    money = DecimalType(38, 6)
+    return (sums.withColumn("at", F.explode("open_at"))
+            .groupBy(F.to_date("at").alias("cutoff"), "dataareaid", "accountnum").agg(
+                F.sum("items").alias("open_items"), F.sum("amount").cast(money).alias("balance"),
+                F.coalesce(F.sum(overdue), F.lit(0)).cast(money).alias("overdue"),
+                F.min("due").alias("oldest_due")))
+
+
+def vendor_balances_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open items, balance and overdue part of every vendor at each month end."""
+    return vendor_balances_for(Sources(spark, data_dir).vendtrans,
+                               month_ends(BALANCES_FIRST, BALANCES_LAST))
+
+
+VENDOR_BALANCES_SQL = """
+WITH cutoffs AS (
+  SELECT last_day(m::DATE) AS cutoff
+  FROM generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2025-06-01', INTERVAL 1 MONTH) s(m))
+SELECT cutoff, rtrim(dataareaid, ' ') AS dataareaid, rtrim(accountnum, ' ') AS accountnum,
+       count(*) AS open_items, sum(amountmst) AS balance,
+       coalesce(sum(amountmst) FILTER (duedate < cutoff), 0) AS overdue,
+       min(duedate) AS oldest_due
+FROM vendtrans JOIN cutoffs
+  ON transdate <= cutoff AND (closed = TIMESTAMP '1900-01-01' OR closed >= cutoff)
+GROUP BY ALL
+"""
+
 # DuckDB SQL stating what the standard call returns, used as test oracles.  It
 # applies the rules literally: tiers one after another, each excluding the
 # vouchers of earlier tiers with NOT IN.
