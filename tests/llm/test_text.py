@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -180,3 +181,25 @@ def test_wrappers_have_optional_and_repeated_groups():
     wrapper, main = wrappers.infer_wrapper(
         ["<body><article><p>a</p></article>", "<body><article><h1>x</h1><p>b</p><p>c</p></article>"])
     assert ")?" in wrapper and ")+" in wrapper and main == ("body", "article")
+
+
+def test_pages_with_layout_classes_and_shared_articles(spark):
+    """Made-up pages: classes that name a layout, and one article under several titles."""
+    body = "The same long report that several pages carry word for word."
+    page = ("<body class='no-ads'><div class='content has-sidebar'><h1>Title {0}</h1><p>{1}</p></div>"
+            "<div class='sidebar'>aside</div></body>")
+    assert _page_texts(spark, [page.format(i, body) for i in range(3)]) == [
+        f"Title {i}\n{body}" for i in range(3)]
+    wrapped = "<div class='page sidebar'><nav>menu</nav><main><p>Inside {0}</p></main></div>"
+    assert _page_texts(spark, [wrapped.format("x")]) == ["Inside x"]
+
+
+def test_repeats_fold_in_long_pages():
+    """A made-up page of about a megabyte is folded at once, not run by run."""
+    rows = "".join(f"<tr><td>{i}</td>{'<td>x</td>' * (i % 7)}</tr>" for i in range(5000))
+    pieces = wrappers.read_blocks(f"<table>{rows}</table>")
+    started = time.monotonic()
+    folded = wrappers.fold_repeats(pieces)
+    assert len(folded) < len(pieces) / 100 and time.monotonic() - started < 30
+    signs = [p.sign for p in wrappers.fold_repeats(wrappers.read_blocks("<i>a</i><p>b</p><p>c</p>"))]
+    assert signs == ["#", "(<p>#</p>)+"]

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from difflib import SequenceMatcher
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +50,15 @@ _ASIDE_LABELS = frozenset(
     "consent cookie cookies disqus footer menu nav navbar navigation newsletter notice popup "
     "promo related replies share sharing sidebar social sponsor sponsored subscribe widget"
     .split())
+# A name that begins so tells how an element is laid out, as in "has-sidebar", not what it is.
+_LAYOUT = re.compile(r"(?:has|no|with|without|hide|show)[-_]|.*[a-z0-9][-_](?:with|without|no)[-_]")
+
+
+def _words_of_labels(attributes: str) -> list[str]:
+    """Words of the class, id and role that tell what an element is."""
+    names = " ".join(m[1] or m[2] or m[3] or "" for m in _LABEL.finditer(attributes)).lower()
+    return [w for name in names.split() if not _LAYOUT.match(name)
+            for w in re.split(r"[^a-z]+", name) if w]
 
 
 @dataclass(frozen=True)
@@ -63,8 +73,12 @@ class Piece:
 
 
 def read_page(html: str) -> Iterator[Piece]:
-    """Tags and texts in page order; texts outside any article candidate have no path."""
+    """Tags and texts in page order, without the texts of asides.
+
+    An element with the page's ``main`` inside is no aside, whatever its class says.
+    """
     stack: list[tuple[str, str, bool]] = []  # tag, its name in paths, whether it is an aside
+    opened: Counter[str] = Counter()
     at = 0
 
     def text(part: str) -> Iterator[Piece]:
@@ -79,21 +93,25 @@ def read_page(html: str) -> Iterator[Piece]:
         if not tag:
             continue
         if closing:
-            while any(tag == open_tag for open_tag, _, _ in stack):
-                if stack.pop()[0] == tag:
-                    break
-        elif tag not in _INLINE and any(open_tag == "p" for open_tag, _, _ in stack):
-            while stack.pop()[0] != "p":
-                pass
+            ends = tag
+        else:
+            ends = "p" if tag not in _INLINE else ""
+        if opened[ends]:
+            last = ""
+            while last != ends:
+                last = stack.pop()[0]
+                opened[last] -= 1
         if not closing and tag not in _VOID:
-            labels = [w for m in _LABEL.finditer(attributes)
-                      for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()) if w]
+            if tag == "main" and not any(opened[t] for t in _ASIDE):
+                stack = [(t, name, False) for t, name, _ in stack]
+            labels = _words_of_labels(attributes)
             inside = bool(stack) and stack[-1][2]
-            in_article = any(t in _ARTICLE for t, _, _ in stack)
+            in_article = any(opened[t] for t in _ARTICLE)
             aside = (inside or tag in _ASIDE or not _ASIDE_LABELS.isdisjoint(labels)
                      or not in_article and (tag == "header" or "header" in labels)
                      ) and tag not in ("html", "body")
             stack.append((tag, ".".join([tag, *labels]), aside))
+            opened[tag] += 1
         yield Piece(f"<{closing}{tag}>")
     yield from text(html[at:])
 
@@ -160,19 +178,29 @@ def _group(items: list[Piece], mark: str) -> Piece:
 
 def fold_repeats(pieces: list[Piece]) -> list[Piece]:
     """Turn runs of pieces that follow each other twice or more into repeated groups."""
+    numbers: dict[str, int] = {}
     width = 1
+    signs = np.array([numbers.setdefault(p.sign, len(numbers)) for p in pieces])
     while width <= len(pieces) // 2:
-        out, at = [], 0
-        signs = [p.sign for p in pieces]
-        while at < len(pieces):
-            run, end = pieces[at:at + width], at + width
-            while len(run) == width and signs[end:end + width] == signs[at:at + width]:
-                run = list(map(_repeat, run, pieces[end:end + width]))
-                end += width
-            repeated = end > at + width
-            out.append(_group(run, "+") if repeated else pieces[at])
-            at = end if repeated else at + 1
-        pieces, width = out, width + 1
+        # Where a run of this width equals the one after it.
+        same = np.concatenate([[0], np.cumsum(signs[:-width] == signs[width:])])
+        starts = np.flatnonzero(same[width:] - same[:-width] == width)
+        if len(starts):
+            repeats, out, at = set(starts.tolist()), [], 0
+            while at < len(pieces):
+                if at not in repeats:
+                    out.append(pieces[at])
+                    at += 1
+                    continue
+                run = pieces[at:at + width]
+                while at in repeats:
+                    at += width
+                    run = list(map(_repeat, run, pieces[at:at + width]))
+                out.append(_group(run, "+"))
+                at += width
+            pieces = out
+            signs = np.array([numbers.setdefault(p.sign, len(numbers)) for p in pieces])
+        width += 1
     return pieces
 
 
@@ -259,7 +287,14 @@ def infer_wrappers(pages: DataFrame, url: str = "url", html: str = "html",
     def infer(sample: pd.DataFrame) -> pd.DataFrame:
         texts = sample.sort_values("hash")["html"].drop_duplicates()
         wrapper = align_pages(list(texts))
-        common = sorted(frozenset().union(*(s.common for s in _slots(wrapper))))
+        common = frozenset().union(*(s.common for s in _slots(wrapper)))
+        # Texts that make up most of the main place are an article that all these pages carry.
+        held = [b for page in texts for b in article_blocks(page)[1]
+                if b[0].startswith(sample["place"].iloc[0])]
+        shared = {b for b in held if b in common}
+        if 2 * sum(len(b[1]) for b in held if b in shared) > sum(len(b[1]) for b in held):
+            common -= shared
+        common = sorted(common)
         return pd.DataFrame({"host": sample["host"].iloc[:1], "place": sample["place"].iloc[:1],
                              "wrapper": ["".join(p.sign for p in wrapper)],
                              "common": [common if len(texts) >= LEAST_PAGES else []]})
