@@ -105,6 +105,20 @@ def test_neighbours_recall(spark, sf01):
     assert hits / len(found) >= 0.9 and found["vec_id"].max() < 9000
 
 
+def test_queries_with_sparse_buckets_get_all_neighbours(spark):
+    """Few vectors leave most buckets empty; every query still gets k rows, or all there are."""
+    x = np.random.default_rng(5).normal(size=(14, 64))
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(50, [1.0, 2.0]), (51, [3.0, 1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(vectors, vectors, tables=2, probes=1).toPandas()
+    for i in range(14):
+        far = np.sqrt(((x - x[i]) ** 2).sum(axis=1))
+        expected = [j for j in np.argsort(far) if j != i][:10]
+        assert list(found[found["query_id"] == i].sort_values("rank")["vec_id"]) == expected
+    assert list(found[found["query_id"] == 50]["vec_id"]) == [51]
+    assert neighbours.nearest(vectors.limit(0), vectors).count() == 0
+
+
 def test_quality_on_held_out_labels(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     labels = spark.read.parquet(f"{sf01}/labels.parquet")

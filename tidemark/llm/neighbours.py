@@ -71,27 +71,10 @@ def usable(vectors: DataFrame, vec_id: str, vector: str) -> DataFrame:
         F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda v: v != 0))
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, vec_id: str = "vec_id",
-            vector: str = "embedding", k: int = 10, tables: int = TABLES,
-            probes: int = PROBES) -> DataFrame:
-    """The ``k`` nearest rows found for each query: ``query_id, rank, vec_id, score``.
-
-    The score is the Euclidean distance; ties go to the smaller id and a query is not its
-    own neighbour.  Vectors that are NULL, zero or not finite take no part, and only
-    vectors of equal length are compared.
-    """
-    rows = usable(vectors, vec_id, vector)
-    # Of equal vectors, k + 1 ids are all that any query can return.
-    twins = Window.partitionBy("vector").orderBy("vec_id")
-    points = (rows.distinct().withColumn("turn", F.row_number().over(twins))
-              .where(F.col("turn") <= k + 1).drop("turn").checkpoint())
-    asked = usable(queries, vec_id, vector).distinct().checkpoint()
-    # Queries with the same vector are answered once.
-    leaders = asked.groupBy("vector").agg(F.min("vec_id").alias("vec_id")).select(
-        "vec_id", "vector")
-
-    stored = _buckets(points, tables, 1).withColumn("is_query", F.lit(False))
-    probed = _buckets(leaders, tables, probes).withColumn("is_query", F.lit(True))
+def _search(stored: DataFrame, probed: DataFrame, k: int) -> DataFrame:
+    """The ``k + 1`` nearest ``stored`` rows in the buckets of each ``probed`` one."""
+    stored = stored.withColumn("is_query", F.lit(False))
+    probed = probed.withColumn("is_query", F.lit(True))
     # One row per bucket says into how many groups its points and its queries are dealt.
     sizes = (stored.union(probed).groupBy("bucket").agg(
         F.ceil(F.count_if(~F.col("is_query")) / GROUP_ROWS).alias("point_parts"),
@@ -120,11 +103,40 @@ def nearest(vectors: DataFrame, queries: DataFrame, vec_id: str = "vec_id",
         return pd.concat(out) if out else pd.DataFrame(columns=["leader", "vec_id", "score"])
 
     by_score = Window.partitionBy("leader").orderBy("score", "vec_id")
-    best = (groups.groupBy("bucket", "point_parts", "query_parts")
+    return (groups.groupBy("bucket", "point_parts", "query_parts")
             .applyInPandas(compare, "leader long, vec_id long, score double")
             .groupBy("leader", "vec_id").agg(F.min("score").alias("score"))
             .withColumn("turn", F.row_number().over(by_score)).where(F.col("turn") <= k + 1)
             .drop("turn"))
+
+
+def nearest(vectors: DataFrame, queries: DataFrame, vec_id: str = "vec_id",
+            vector: str = "embedding", k: int = 10, tables: int = TABLES,
+            probes: int = PROBES) -> DataFrame:
+    """The ``k`` nearest rows found for each query: ``query_id, rank, vec_id, score``.
+
+    The score is the Euclidean distance; ties go to the smaller id and a query is not its
+    own neighbour.  Vectors that are NULL, zero or not finite take no part, and only
+    vectors of equal length are compared.
+    """
+    rows = usable(vectors, vec_id, vector)
+    # Of equal vectors, k + 1 ids are all that any query can return.
+    twins = Window.partitionBy("vector").orderBy("vec_id")
+    points = (rows.distinct().withColumn("turn", F.row_number().over(twins))
+              .where(F.col("turn") <= k + 1).drop("turn").checkpoint())
+    asked = usable(queries, vec_id, vector).distinct().checkpoint()
+    # Queries with the same vector are answered once.
+    leaders = asked.groupBy("vector").agg(F.min("vec_id").alias("vec_id")).select(
+        "vec_id", "vector")
+
+    found = _search(_buckets(points, tables, 1), _buckets(leaders, tables, probes), k).checkpoint()
+    # A query counts itself, so it needs k + 1 rows.  The few whose buckets hold fewer are
+    # compared with every vector of their length.
+    counts = found.groupBy(F.col("leader").alias("vec_id")).agg(F.count("*").alias("n"))
+    short = leaders.join(counts, "vec_id", "left").where(F.coalesce("n", F.lit(0)) <= k).drop("n")
+    length = F.size("vector").cast("long").alias("bucket")
+    best = found.union(_search(points.select("vec_id", "vector", length),
+                               short.select("vec_id", "vector", length), k))
     led = asked.join(leaders.withColumnRenamed("vec_id", "leader"), "vector").select(
         F.col("vec_id").alias("query_id"), "leader")
     by_query = Window.partitionBy("query_id").orderBy("score", "vec_id")
