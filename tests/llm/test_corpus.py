@@ -1,5 +1,7 @@
 """Groups, leaks, shards, neighbours, quality and the pipeline against brute force."""
 
+import random
+
 import numpy as np
 import xxhash
 from pyspark.sql import Observation
@@ -53,8 +55,23 @@ def test_contained_items_equal_plain_search(spark):
         spark.createDataFrame(docs, "doc_id long, text string"),
         spark.createDataFrame(items, "item_id long, text string"))
     # Of item 1's 16 shingles, document 2 holds 13 (0.81) and document 3 holds 12 (0.75).
+    # Item 3 is shorter than a shingle and counts wherever its two words follow each other.
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {
+        (1, 1), (1, 2), (2, 1), (None, 2)} | {(doc, 3) for doc in (1, 2, 3, 4)}
+
+
+def test_short_items_inside_long_documents(spark):
+    # Items and documents here are made up for the test.
+    pick = random.Random(8)
+    texts = [" ".join(pick.choices("abcde", k=pick.choice([0, 1, 3, 9, 400]))) for _ in range(60)]
+    items = [" ".join(pick.choices("abcde", k=n)) for n in (1, 2, 3, 3, 4, 4, 5, 5)] + ["B, a! c d", "z a"]
+    found = decontaminate.find_contained(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    plain = [i.lower().replace(",", "").replace("!", "") for i in items]
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {
-        (1, 1), (1, 2), (2, 1), (4, 3), (None, 2)}
+        (d, i) for d, text in enumerate(texts) for i, item in enumerate(plain)
+        if f" {item} " in f" {text} "}
 
 
 def test_texts_that_share_an_id_are_compared_each_on_its_own(spark):
