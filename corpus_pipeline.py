@@ -63,7 +63,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data and secrets by the name of their kind."""
     prepare_workers(spark)
-    found = pii.find_spans(docs, pii.learn_secrets(docs), output="_spans")
+    found = pii.find_spans(docs, pii.learn_proposals(docs), output="_spans")
     return (found.withColumn("text", pii.redact(F.col("text"), F.col("_spans"))).drop("_spans")
             .withColumn("n_chars", F.char_length("text").cast("long")))
 

@@ -118,12 +118,33 @@ def test_personal_data_spans_equal_plain_search(spark):
     assert rows.where("text IS NULL AND size(spans) = 0").count() == 1
 
 
+def test_uncertain_forms_of_personal_data(spark, sf01):
+    # Numbers, addresses and passwords here are made up for the test.
+    docs = spark.read.parquet(f"{sf01}/documents.parquet")
+    personal = {"secret": ["password: hT7k2Qz9", "pwd='9fK2xw'"],
+                "local_phone": ["reach me at (301) 555-0346 today", "phone 301-555-0346", "1 (441) 555-3597"],
+                "written_email": ["write to jane.doe at mail3 dot example dot com", "bob [at] example [dot] com"]}
+    harmless = ["password: required", "from 1990-1995 and 2001", "order 2024-10-17 08", "meet at noon, dot your i",
+                "id 123456789012", None, ""]
+    found = pii.find_spans(texts(spark, [t for kind in personal.values() for t in kind] + harmless),
+                           pii.learn_proposals(docs)).orderBy("doc_id").collect()
+    kinds = [{s["kind"] for s in r["spans"]} for r in found]
+    assert kinds == [{kind} for kind, rows in personal.items() for _ in rows] + [set()] * len(harmless)
+
+
+def test_tokens_are_proposed_wherever_their_first_digit_is(spark):
+    # Made-up tokens; the last two lack a letter or a digit.
+    values = ["a" * 5000 + "1", "1" * 5000 + "a", "x/" + "b" * 90 + "-7", "1" * 5000, "a" * 5000]
+    found = texts(spark, values).select("doc_id", pii.proposed(F.col("text"), "token")["found"].alias("f"))
+    assert [r["f"] for r in found.orderBy("doc_id").collect()] == [[v] for v in values[:3]] + [[], []]
+
+
 def test_secrets_of_other_lengths_and_harmless_tokens(spark, sf01):
     # Keys, paths and codes here are made up for the test.
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     keys = ["9f3b1c7e2a4d", "x7Kq92LmZp4Rt8Wv", "b81d4e02c97f5a36e1d0", "Zk3vT9qLw2Xr7Bn5Yc8Hd1Mf6"]
     harmless = ["articles/summer/travel-guide-2024", "ABC-1234-WXYZ-1234", "release_notes_version_12"]
-    model = pii.learn_secrets(docs)
+    model = pii.learn_proposals(docs)
     rows = texts(spark, [f"set api_key = {k} here" for k in keys] + [f"see {h} here" for h in harmless])
     found = pii.find_spans(rows, model).orderBy("doc_id").collect()
     assert [[s["kind"] for s in r["spans"]] for r in found] == [["secret"]] * 4 + [[]] * 3

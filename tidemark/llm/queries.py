@@ -94,8 +94,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data and secrets of every document: counts, a digest and all spans."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    found = pii.find_spans(docs, pii.learn_secrets(docs))
-    fixed = F.filter("spans", lambda s: s["kind"] != "secret")
+    found = pii.find_spans(docs, pii.learn_proposals(docs))
+    fixed = F.filter("spans", lambda s: s["kind"].isin(*pii.PATTERNS))
     kinds = F.transform("spans", lambda s: s["kind"])
     counts = [F.size(F.filter(kinds, F.lit(kind).__eq__)).cast("long").alias(f"n_{kind}")
               for kind in pii.PATTERNS]
