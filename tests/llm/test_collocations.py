@@ -64,3 +64,27 @@ def test_automata_keep_and_add_counts():
     assert list(C.phrases_of(C.unite(automata, 90))) == sorted((p, n) for p, n in total.items() if n >= 90)
     endings = C.build_automaton([((w, b"x", b"y"), 7) for w in (b"a", b"b", b"c")])
     assert len(endings) == 4  # the three phrases share their last two words
+
+
+def test_automaton_of_counts_in_parts():
+    dice = random.Random(4)
+    counted = [(b" ".join(dice.choices([b"a", b"b", b"c"], k=dice.randrange(6))), dice.randrange(1, 9))
+               for _ in range(500)]
+    expected = Counter()
+    for phrase, n in counted:
+        words = tuple(phrase.split())
+        for length in range(min(2, len(words)), len(words) + 1):
+            expected[words[:length]] += n
+    for held in (7, 1000):
+        found = C.phrases_of(C.automaton_of(iter(counted), 20, held))
+        assert list(found) == sorted((p, n) for p, n in expected.items() if n >= 20)
+
+
+def test_automata_are_built_once_for_all_tasks(spark, sf001):
+    """Tasks pass on plain counts, so that a phrase of many tasks costs an automaton only once."""
+    texts = spark.read.parquet(f"{sf001}/documents.parquet").select("lang", "text")
+    bitmap = C.frequent_keys(texts, 5)
+    one, four = [C.count_texts(texts.repartition(n), bitmap, 3) for n in (1, 4)]
+    assert four.count() > one.count() == 3 * texts.select("lang").distinct().count()
+    built = [sorted(map(tuple, C.build_ranges(counts, 5).collect())) for counts in (one, four)]
+    assert built[0] == built[1]

@@ -1,10 +1,12 @@
 """Phrases whose words occur together more often than their parts would by chance.
 
-Each task counts the phrases of its texts and builds an acyclic automaton from them in sorted
-order: words label its arcs, and the weights along a path add up to the phrase's count.  Equal
-endings share their states.  The automata of all tasks are united range by range, where a
-range holds phrases by their first two words, and their weights are summed.  The counts of a
-phrase's parts are then looked up in the automaton of each part's range.
+Each task counts the phrases of its texts.  The counts of all tasks meet range by range, where a
+range holds phrases by their first two words, and an acyclic automaton is built from each range
+in sorted order: words label its arcs, and the weights along a path add up to the phrase's
+count.  Equal endings share their states.  Building them after the counts have met costs time by
+distinct phrases, not by phrases of every task.  A range too large for memory is built in parts,
+whose automata are united and their weights summed.  The counts of a phrase's parts are then
+looked up in the automaton of each part's range.
 
 A phrase can only be frequent if all its neighbouring words are, so a first pass counts pairs of
 neighbouring words by a hash.  The frequent ones are marked in a bitmap of fixed size, and later
@@ -35,8 +37,8 @@ MOST_WORDS = 5
 NO_LANGUAGE = "und"
 BITMAP_BITS = 1 << 26
 BLOCK_BITS = 1 << 15  # of one binary value that Spark's bitmap functions build
-# Pairs held by a worker before they are counted, and phrases before an automaton is built.
-PAIRS_HELD, PHRASES_HELD = 4_000_000, 400_000
+# Pairs held by a worker before they are counted, and phrases before their counts are passed on.
+PAIRS_HELD, PHRASES_HELD = 4_000_000, 800_000
 RANGES_PER_TASK = 4
 
 # Marks that end a piece of text become a full stop, which then stands alone; tabs become blanks.
@@ -140,8 +142,8 @@ class Lookup:
         return total + self.states[state][0]
 
 
-def range_of(phrase: Phrase, ranges: int) -> int:
-    return hash_of(b" ".join(phrase[:2])) % ranges
+def range_of(phrase: bytes, ranges: int) -> int:
+    return hash_of(b" ".join(phrase.split(b" ", 2)[:2])) % ranges
 
 
 def _texts_by_language(batch: pa.RecordBatch) -> dict[str, list[bytes]]:
@@ -164,13 +166,14 @@ def count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def counted():
         keys, counts = np.unique(np.concatenate(held), return_counts=True)
-        table = pa.table({"key": keys.view(np.int64), "n": counts.astype(np.int64)})
+        table = pa.table({"key": keys.view(np.int32), "n": counts.astype(np.int64)})
         return table.to_batches(max_chunksize=100_000)
 
     for batch in batches:
         for lang, words in _texts_by_language(batch).items():
             inner, single, pairs = _keys(lang, words)
-            held += [single[inner], pairs[inner[:-1] & inner[1:]]]
+            # Half of each hash is enough: it has more bits than the bitmap tells apart.
+            held += [k.astype(np.uint32) for k in (single[inner], pairs[inner[:-1] & inner[1:]])]
             size += len(held[-1]) + len(held[-2])
             if size > PAIRS_HELD:
                 yield from counted()
@@ -184,7 +187,7 @@ def frequent_keys(texts: DataFrame, least: int) -> np.ndarray:
 
     It has the same size however many there are.
     """
-    counts = texts.mapInArrow(count_keys, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    counts = texts.mapInArrow(count_keys, "key int, n long").groupBy("key").agg(F.sum("n").alias("n"))
     bit = F.col("key").bitwiseAND(F.lit(BITMAP_BITS - 1))
     blocks = counts.where(F.col("n") >= least).groupBy(
         F.floor(bit / BLOCK_BITS).cast("int").alias("block")).agg(
@@ -219,43 +222,35 @@ def count_phrases(words: list[bytes], lang: str, bitmap: np.ndarray, counts: Cou
     return int(inner.sum())
 
 
-def _shards(counts: Counter, total: int, ranges: int) -> Iterator[tuple[int, bytes]]:
-    """The automaton of a task's phrases for each range; the empty phrase counts all words."""
-    phrases: Counter = Counter({(): total})
-    for text, n in counts.items():
-        words = tuple(text.split(b" "))
-        for length in range(min(2, len(words)), len(words) + 1):
-            phrases[words[:length]] += n
-    dealt = defaultdict(list)
-    for phrase in sorted(phrases):
-        dealt[range_of(phrase, ranges)].append((phrase, phrases[phrase]))
-    for at, found in dealt.items():
-        yield at, pickle.dumps(build_automaton(found))
+def count_texts(texts: DataFrame, bitmap: np.ndarray, ranges: int) -> DataFrame:
+    """Counts of the phrases of each task by language and range, as one value for each range.
 
-
-def shard_automata(texts: DataFrame, bitmap: np.ndarray, ranges: int) -> DataFrame:
-    """Automata of the phrases of each task, by language and range."""
+    The phrases are joined by line feeds, which no word holds.  The empty phrase counts all words.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(bitmap)
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, totals = defaultdict(Counter), Counter()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = defaultdict(Counter)
 
-        def built():
-            rows = [(lang, at, data) for lang in totals
-                    for at, data in _shards(counts[lang], totals[lang], ranges)]
-            if rows:
+        def counted():
+            for lang, found in counts.items():
+                dealt = defaultdict(list)
+                for phrase in found:
+                    dealt[range_of(phrase, ranges)].append(phrase)
+                rows = [(lang, at, b"\n".join(phrases), np.array([found[p] for p in phrases]).tobytes())
+                        for at, phrases in dealt.items()]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)],
-                                                 ["lang", "at", "automaton"])
+                                                 ["lang", "at", "phrases", "counts"])
 
         for batch in batches:
             for lang, words in _texts_by_language(batch).items():
-                totals[lang] += count_phrases(words, lang, shared.value, counts[lang])
+                counts[lang][b""] += count_phrases(words, lang, shared.value, counts[lang])
             if sum(map(len, counts.values())) > PHRASES_HELD:
-                yield from built()
-                counts, totals = defaultdict(Counter), Counter()
-        yield from built()
+                yield from counted()
+                counts.clear()
+        yield from counted()
 
-    return texts.mapInArrow(build, "lang string, at long, automaton binary")
+    return texts.mapInArrow(count, "lang string, at long, phrases binary, counts binary")
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -276,18 +271,55 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 50_000) -> It
                                          schema=schema)
 
 
-def unite_ranges(shards: DataFrame, least: int) -> DataFrame:
+def _with_beginnings(counts: Counter, least: int = 1) -> list[tuple[Phrase, int]]:
+    """Sorted counts of the phrases in ``counts`` and of all that they begin with, from two words on.
+
+    A phrase occurs no more often than what it begins with, so the search for longer ones ends
+    where a beginning occurs less than ``least`` times.
+    """
+    found: dict[Phrase, int] = {}
+    left = [(tuple(text.split(b" ")) if text else (), n) for text, n in counts.items()]
+    for length in range(2, MOST_WORDS + 1):
+        sums: Counter = Counter()
+        for words, n in left:
+            sums[words[:length]] += n
+        frequent = {phrase: n for phrase, n in sums.items() if n >= least}
+        found |= frequent
+        left = [row for row in left if len(row[0]) > length and row[0][:length] in frequent]
+    return sorted(found.items())
+
+
+def automaton_of(counted: Iterable[tuple[bytes, int]], least: int, held: int = PHRASES_HELD
+                 ) -> list[tuple]:
+    """One automaton from counts of phrases in any order, repeats included, as in ``unite``.
+
+    At most ``held`` phrases are counted together.
+    """
+    parts, counts = [], Counter()
+    for phrase, n in counted:
+        if len(counts) == held:
+            parts.append(build_automaton(_with_beginnings(counts)))
+            counts = Counter()
+        counts[phrase] += n
+    if parts:
+        return unite([*parts, build_automaton(_with_beginnings(counts))], least)
+    return build_automaton(_with_beginnings(counts, least))
+
+
+def build_ranges(counts: DataFrame, least: int) -> DataFrame:
     """One automaton per language and range, with the phrases that occur ``least`` times or more."""
     schema = pa.schema([("lang", pa.string()), ("at", pa.int64()), ("automaton", pa.binary())])
 
-    def united(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def built(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Rows of a range follow each other, so only one range is held at a time.
         for (lang, at), same in groupby(_rows(batches), key=lambda row: row[:2]):
-            states = unite([pickle.loads(row[2]) for row in same], least)
+            counted = (found for *_, phrases, counts in same for found in zip(
+                phrases.split(b"\n"), np.frombuffer(counts, np.int64).tolist()))
+            states = automaton_of(counted, least)
             yield from _batches(iter([(lang, at, pickle.dumps(states))]), schema)
 
-    return shards.repartition("lang", "at").sortWithinPartitions("lang", "at").mapInArrow(
-        united, "lang string, at long, automaton binary")
+    return counts.repartition("lang", "at").sortWithinPartitions("lang", "at").mapInArrow(
+        built, "lang string, at long, automaton binary")
 
 
 def list_phrases(automata: DataFrame) -> DataFrame:
@@ -314,7 +346,7 @@ def look_up(automata: DataFrame, parts: DataFrame, ranges: int) -> DataFrame:
 
     @F.pandas_udf("long")
     def range_at(part):
-        return part.map(lambda text: range_of(tuple(text.encode().split(b" ")), ranges))
+        return part.map(lambda text: range_of(text.encode(), ranges))
 
     def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def answers():
@@ -383,8 +415,8 @@ def mine_collocations(docs: DataFrame, text: str = "text", lang: str = "lang", l
     texts = docs.select(F.coalesce(lang, F.lit(NO_LANGUAGE)).alias("lang"), F.col(text).alias("text"))
     ranges = RANGES_PER_TASK * max(1, texts.rdd.getNumPartitions())
     path = work_dir(spark, "collocations")
-    shards = shard_automata(texts, frequent_keys(texts, least), ranges)
-    unite_ranges(shards, least).write.parquet(f"{path}/automata")
+    counts = count_texts(texts, frequent_keys(texts, least), ranges)
+    build_ranges(counts, least).write.parquet(f"{path}/automata")
     automata = spark.read.parquet(f"{path}/automata")
     list_phrases(automata).write.parquet(f"{path}/phrases")
     scored = score_phrases(spark.read.parquet(f"{path}/phrases"), automata, ranges)
