@@ -46,3 +46,15 @@ def test_month_end_matches_single_calls(spark, sf001):
         one = P.report_for(src, [c]).drop(*P.CALL)
         part = both.where(F.col("p_call") == i).drop(*P.CALL)
         assert sorted(map(tuple, one.collect())) == sorted(map(tuple, part.collect()))
+
+
+def test_copies_for_calls_are_spread_by_number_of_transactions(spark, sf001, monkeypatch):
+    """Small rows make large copies, so tasks are not merged by the size of the rows."""
+    src, calls = P.Sources(spark, sf001), P.month_end_calls()
+    whole = P.report_for(src, calls).collect()
+    monkeypatch.setattr(P, "TASK_ROWS", src.vendtrans.count() // 6)
+    spread = P.report_for(src, calls)
+    assert sorted(map(str, spread.collect())) == sorted(map(str, whole))
+    plan = spread._jdf.queryExecution().executedPlan().toString()
+    by_number = [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line]
+    assert by_number and all("hashpartitioning(voucher" in line for line in by_number)
