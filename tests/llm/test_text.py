@@ -7,6 +7,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -85,6 +86,21 @@ def test_token_records_round_trip(spark, tokenizers_folder, scratch):
     assert sorted(r["record_id"] for r in some.collect()) == [9, 20]
 
 
+def test_new_words_of_letters_need_only_the_model(tokenizers_folder, monkeypatch):
+    """Normalising and cutting text costs more than merging, so it is left to unusual words."""
+    with open(os.path.join(tokenizers_folder, "word_bpe_49k.json")) as file:
+        definition = file.read()
+    library, coder = Tokenizer.from_str(definition), records.WordTokenizer(definition)
+
+    def check(values):
+        for value, ids in zip(values, coder.encode(pa.array(values, pa.string())).to_pylist(), strict=True):
+            assert list(memoryview(ids).cast("I")) == library.encode(value, add_special_tokens=False).ids
+
+    check([*_mixed(3, 3000), *(f"a{chr(c)}!{chr(c)}'s" for c in range(0x250)), ". , ! ( )"])
+    monkeypatch.setattr(coder, "_whole_ids", None)
+    check(["Zebras (Quaggas, ÉTÉS) graze,\n\tgrazing!", "", "zebras graze."])
+
+
 def test_damaged_records_raise():
     content = bytearray(records.frame(1, b"\1\0\0\0") + b"\n")
     content[records.DATA_AT] ^= 1

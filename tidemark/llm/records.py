@@ -11,32 +11,39 @@ from __future__ import annotations
 
 import json
 import os
-import re
+import string
 import struct
 import zlib
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidemark.llm.bpe import byte_letters
+
 FILE_BYTES = 16 << 20
 HEADER, CHECK = struct.Struct("<QqB"), struct.Struct("<I")
 DATA_AT = HEADER.size + CHECK.size
 NO_ID = -(1 << 63)  # stands for a missing record id
 _MASK_DELTA = 0xA282EAD8
-# Half of the words remembered by one Python worker, and texts whose new words are encoded
-# together, in characters.
-CACHE_CHARS = 2_500_000
-TOGETHER_CHARS = 2_000_000
-SEPARATOR = "\x01"
-# How the tokenizer cuts words into pieces, for words of plain Latin letters and ASCII signs only.
-PLAIN = re.compile(r"[!-~\u00c0-\u024f]+")
-PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+|\n")
-WORD_END = "</w>"
+# Word pieces and their ids remembered by one Python worker.
+CACHE_BYTES = 16 << 20
+# Words with any other character are left whole: only ASCII signs and Latin letters are cut and
+# lower-cased here.  The dotted capital I and the signs for times and division are no such letters.
+UNUSUAL = "[^!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]"
+LOWER_LETTERS = "^[a-z\u00df-\u00f6\u00f8-\u012f\u0131-\u024f]+$"
+# Kinds of bytes: letters, digits and other signs.  Words are cut between bytes that share no bit,
+# so never beside an apostrophe, which may begin a contraction.
+KINDS = np.full(256, 4, np.uint8)
+KINDS[[*string.ascii_letters.encode(), *range(0x80, 0x100)]] = 1
+KINDS[[*string.digits.encode()]] = 2
+KINDS[ord("'")] = 7
 INDEX = "file string, offset long, record_id long, length long, n_ids long, ids_crc32 long, before long"
 
 
@@ -149,21 +156,32 @@ def in_order(rows: DataFrame, record_id: str, text: str, file_bytes: int = FILE_
         record_id, text)
 
 
+def _bounds(values: pa.Array) -> np.ndarray:
+    """Where each value of a string, binary or list array begins, and where the last one ends."""
+    return np.frombuffer(values.buffers()[1], "<i4")[values.offset:values.offset + len(values) + 1]
+
+
+def _joined(values: pa.BinaryArray, at: pa.Array, bounds: np.ndarray) -> pa.BinaryArray:
+    """The ``values`` at the positions ``at``, those between two ``bounds`` joined into one."""
+    taken = values.take(at)
+    if not len(taken):
+        return pa.array([b""] * (len(bounds) - 1), pa.binary())
+    return pa.BinaryArray.from_buffers(pa.binary(), len(bounds) - 1, [
+        None, pa.py_buffer(_bounds(taken)[bounds]), taken.buffers()[2]])
+
+
 class WordTokenizer:
-    """Whole-text encoding with a byte-level tokenizer that drops white space between words.
+    """Whole-text encoding with a byte-level tokenizer that ignores case and drops white space.
 
-    As white space then never joins two tokens, a text is encoded word by word.  What a worker
-    has not met yet goes through the tokenizer together, and its ids are remembered.  Plain
-    words are cut into pieces first, since many of them differ only in their punctuation.
+    As white space then never joins two tokens, every different word of a batch is encoded once.
+    Many words differ only in case and punctuation, so they are cut where the tokenizer cuts them
+    too, and the ids of these pieces are remembered.
     """
 
     def __init__(self, definition: str):
         self.definition = definition
         self._tokenizer = None
-        # Words met since the last change of caches, and those met before it.
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
-        self._known_chars = 0
+        self._pieces, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def __reduce__(self):
         return WordTokenizer, (self.definition,)
@@ -176,78 +194,65 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_str(self.definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._separator_id, = self._whole_ids(SEPARATOR)
-        vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
-        self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
-        # Texts with one of these are encoded as a whole: special tokens, the separator itself,
-        # and separators that end a word only in Python.
-        self._whole = [t["content"] for t in json.loads(self.definition)["added_tokens"]]
-        self._whole += [SEPARATOR, *"\x1c\x1d\x1e\x1f"]
-
-    def _whole_ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _remember(self, words: list[str], ids: list[bytes]) -> None:
-        self._known.update(zip(words, ids))
-        self._known_chars += sum(map(len, words))
-
-    def _learn_apart(self, words: list[str]) -> None:
-        """Encode words with a separator between them."""
-        ids = np.array(self._whole_ids(f" {SEPARATOR} ".join(words)), "<u4")
-        ends = (4 * np.flatnonzero(ids == self._separator_id)).tolist()
-        data = ids.tobytes()
-        self._remember(words, [data[a:b] for a, b in zip([0, *(e + 4 for e in ends)],
-                                                         [*ends, len(data)])])
-
-    def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if PLAIN.fullmatch(w)]
-        if len(plain) < len(words):
-            self._learn_apart(list(set(words).difference(plain)))
-        found = PIECES.findall("\n".join([*plain, ""]).lower())
-        new = list(set(found).difference(self._known, "\n"))
-        if new:
-            # The last token of each piece marks its end.
-            ids = np.array(self._whole_ids(" ".join(new)), "<u4")
-            ends = (4 * np.flatnonzero(self._ends[ids]) + 4).tolist()
-            if len(ends) != len(new):
-                return self._learn_apart(plain)
-            data = ids.tobytes()
-            self._remember(new, [data[a:b] for a, b in zip([0, *ends], ends)])
-        known, ids, start = self._known, [], 0
-        pieces = [known.get(p) for p in found]
-        for end, piece in enumerate(pieces):
-            if piece is None:  # the end of a word
-                ids.append(b"".join(pieces[start:end]))
-                start = end + 1
-        self._remember(plain, ids)
-
-    def _encode_some(self, texts: list[str]) -> list[bytes]:
-        words = [None if any(mark in t for mark in self._whole) else t.split() for t in texts]
-        if self._known_chars > CACHE_CHARS:
-            self._older, self._known, self._known_chars = self._known, {}, 0
-        new = set().union(*filter(None, words)).difference(self._known)
-        seen = new.intersection(self._older)
-        self._known.update((w, self._older[w]) for w in seen)
-        self._known_chars += sum(map(len, seen))
-        if len(new) > len(seen):
-            self._learn(list(new - seen))
-        known = self._known.__getitem__
-        return [array("I", self._whole_ids(t)).tobytes() if w is None else b"".join(map(known, w))
-                for t, w in zip(texts, words)]
-
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        self._model = self._tokenizer.model
+        self._letters = {byte: letter for letter, byte in byte_letters().items()}
+        self._special = [t["content"] for t in json.loads(self.definition)["added_tokens"]]
+
+    def _whole_ids(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+                     ).tobytes()
+
+    def _piece_ids(self, piece: str, letters_only: bool) -> bytes:
+        """Ids of one piece; lower-case letters are ready for the tokenizer's model as they are."""
+        if not letters_only:
+            return self._whole_ids(piece)
+        if not piece.isascii():
+            piece = "".join(map(self._letters.__getitem__, piece.encode()))
+        return array("I", [token.id for token in self._model.tokenize(piece)]).tobytes()
+
+    def _encode_pieces(self, pieces: pa.StringArray) -> pa.BinaryArray:
+        at = pc.index_in(pieces, value_set=self._pieces)
+        new = pieces.filter(at.is_null())
+        ids = pa.array(map(self._piece_ids, new.to_pylist(),
+                           pc.match_substring_regex(new, LOWER_LETTERS).to_pylist()), pa.binary())
+        found = at.fill_null(0).to_numpy().copy()
+        found[at.is_null().to_numpy(zero_copy_only=False)] = len(self._pieces) + np.arange(len(new))
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._ids = pa.concat_arrays([self._ids, ids])
+        result = self._ids.take(pa.array(found))
+        if self._pieces.nbytes + self._ids.nbytes > CACHE_BYTES:
+            self._pieces, self._ids = pieces, result
+        return result
+
+    def _encode_words(self, words: pa.StringArray) -> pa.BinaryArray:
+        unusual = pc.match_substring_regex(words, UNUSUAL)
+        words = pc.if_else(unusual, words, pc.utf8_lower(words))
+        bounds, data = _bounds(words), words.buffers()[2]
+        kinds = KINDS[np.frombuffer(data or b"", np.uint8)[:bounds[-1]]]
+        cut = np.ones(len(kinds) + 1, bool)
+        cut[1:-1] = kinds[1:] & kinds[:-1] == 0
+        cut[:-1] &= ~np.repeat(unusual.to_numpy(zero_copy_only=False), np.diff(bounds))
+        cut[bounds] = True
+        cuts = np.flatnonzero(cut).astype("<i4")
+        pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
+        coded = pieces.dictionary_encode()
+        return _joined(self._encode_pieces(coded.dictionary), coded.indices,
+                       np.searchsorted(cuts, bounds))
+
+    def encode(self, texts: pa.StringArray) -> pa.BinaryArray:
         """Little-endian unsigned 32-bit ids of whole texts; a missing text has none."""
         if self._tokenizer is None:
             self._load()
-        waiting, size = [], 0
-        for text in texts:
-            waiting.append(text or "")
-            size += len(waiting[-1])
-            if size > TOGETHER_CHARS:
-                yield from self._encode_some(waiting)
-                waiting, size = [], 0
-        yield from self._encode_some(waiting)
+        texts = texts.fill_null("")
+        # The tokenizer looks for special tokens before anything else.
+        special = pa.array(np.zeros(len(texts), bool))
+        for token in self._special:
+            special = pc.or_(special, pc.match_substring(texts, token))
+        words = pc.ascii_split_whitespace(pc.if_else(special, "", texts))
+        coded = words.flatten().dictionary_encode()
+        ids = _joined(self._encode_words(coded.dictionary), coded.indices, _bounds(words))
+        whole = [self._whole_ids(t) for t in texts.filter(special).to_pylist()]
+        return pc.replace_with_mask(ids, special, pa.array(whole, pa.binary())) if whole else ids
 
 
 def _shared_tokenizer(definition: str):
@@ -259,10 +264,9 @@ def encode_words(definition: str, text: Column | str, end_id: int | None = None)
     shared = _shared_tokenizer(definition)
     end = b"" if end_id is None else CHECK.pack(end_id)
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([ids + end for ids in shared.value.encode(texts)], dtype=object)
+    @F.arrow_udf("binary")
+    def encode(texts: pa.Array) -> pa.Array:
+        return pc.binary_join_element_wise(shared.value.encode(texts), end, b"")
 
     return encode(text)
 
@@ -275,11 +279,10 @@ def write_texts(rows: DataFrame, record_id: str, text: str, definition: str, end
     """
     shared, end = _shared_tokenizer(definition), CHECK.pack(end_id)
 
-    @F.pandas_udf("binary")
-    def framed(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for names, texts in batches:
-            yield pd.Series([frame(n, ids + end) for n, ids in zip(
-                names, shared.value.encode(texts))], dtype=object)
+    @F.arrow_udf("binary")
+    def framed(names: pa.Array, texts: pa.Array) -> pa.Array:
+        return pa.array([frame(n, ids + end) for n, ids in zip(
+            names.to_pylist(), shared.value.encode(texts).to_pylist())], pa.binary())
 
     known = F.coalesce(F.col(record_id), F.lit(NO_ID))
     rows.select(framed(known, text).cast("string")).write.text(path)
