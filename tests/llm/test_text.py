@@ -1,6 +1,7 @@
 """Language identification, BPE, personal data, pages and token records on made-up texts."""
 
 import os
+import pickle
 import random
 import re
 import time
@@ -101,6 +102,15 @@ def test_new_words_of_letters_need_only_the_model(tokenizers_folder, monkeypatch
     check(["Zebras (Quaggas, ÉTÉS) graze,\n\tgrazing!", "", "zebras graze."])
 
 
+def test_queries_share_one_loaded_tokenizer(tokenizers_folder):
+    """A worker that serves several queries holds the vocabulary once."""
+    with open(os.path.join(tokenizers_folder, "word_bpe_49k.json")) as file:
+        first = records.WordTokenizer(file.read())
+    second = pickle.loads(pickle.dumps(first))
+    assert first.encode(pa.array(["some words"])) == second.encode(pa.array(["some words"]))
+    assert first._tokenizer is second._tokenizer
+
+
 def test_damaged_records_raise():
     content = bytearray(records.frame(1, b"\1\0\0\0") + b"\n")
     content[records.DATA_AT] ^= 1

@@ -9,13 +9,13 @@ only complete attempts are kept; its line feed after each record closes the fram
 
 from __future__ import annotations
 
-import json
 import os
 import string
 import struct
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -170,6 +170,19 @@ def _joined(values: pa.BinaryArray, at: pa.Array, bounds: np.ndarray) -> pa.Bina
         None, pa.py_buffer(_bounds(taken)[bounds]), taken.buffers()[2]])
 
 
+@lru_cache(maxsize=1)
+def _load_tokenizer(definition: str):
+    """The library's tokenizer, loaded once for all queries that a Python worker serves."""
+    from tokenizers import Tokenizer
+
+    # Spark runs a worker for each core, so the library must not start threads of its own.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
+    return tokenizer
+
+
 class WordTokenizer:
     """Whole-text encoding with a byte-level tokenizer that ignores case and drops white space.
 
@@ -187,16 +200,10 @@ class WordTokenizer:
         return WordTokenizer, (self.definition,)
 
     def _load(self) -> None:
-        from tokenizers import Tokenizer
-
-        # Spark runs a worker for each core, so the library must not start threads of its own.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(self.definition)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
+        self._tokenizer = _load_tokenizer(self.definition)
         self._model = self._tokenizer.model
         self._letters = {byte: letter for letter, byte in byte_letters().items()}
-        self._special = [t["content"] for t in json.loads(self.definition)["added_tokens"]]
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
 
     def _whole_ids(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -251,6 +258,9 @@ class WordTokenizer:
         words = pc.ascii_split_whitespace(pc.if_else(special, "", texts))
         coded = words.flatten().dictionary_encode()
         ids = _joined(self._encode_words(coded.dictionary), coded.indices, _bounds(words))
+        del words, coded
+        # Workers of all cores share an executor's memory, so none keeps what it has freed.
+        pa.default_memory_pool().release_unused()
         whole = [self._whole_ids(t) for t in texts.filter(special).to_pylist()]
         return pc.replace_with_mask(ids, special, pa.array(whole, pa.binary())) if whole else ids
 
